@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,7 +35,8 @@ def shared_work_dir(spark: SparkSession) -> str:
     Jobs that write intermediate or result tables put them here, because that
     folder is reachable from every executor and survives executor loss.  It is
     read from the session: ``SparkContext.getCheckpointDir()`` first, then the
-    ``spark.checkpoint.dir`` setting.
+    ``spark.checkpoint.dir`` setting.  Only a local-mode session without
+    either gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
@@ -45,6 +47,11 @@ def shared_work_dir(spark: SparkSession) -> str:
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so its own temporary
+        # folder is the folder every executor shares.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trafficlens-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the "

@@ -31,7 +31,7 @@ def read_log_folder(spark: SparkSession, folder: str, glob: str = "*" + LOG_SUFF
     """
     raw = (
         spark.read.option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "false")
+        .option("lineSep", "\n")
         .text(folder)
         .select(
             F.col("value").alias("line"),
@@ -43,12 +43,13 @@ def read_log_folder(spark: SparkSession, folder: str, glob: str = "*" + LOG_SUFF
     return number_lines(raw)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``line_no`` to rows carrying ``file_name, block_start, row_id``.
 
     ``row_id`` must come straight from the scan (no filter in between) so that
-    ids are consecutive within a split.
+    ids are consecutive within a split.  Columns in ``keep`` are carried along.
     """
+    keep = keep or []
     splits = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
@@ -60,4 +61,5 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("before") + 1).cast("bigint").alias("line_no"),
         "line",
+        *keep,
     )

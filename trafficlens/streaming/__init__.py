@@ -1,0 +1 @@
+"""Structured Streaming ingestion of a log folder and the live aggregates it keeps."""
