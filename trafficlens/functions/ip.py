@@ -16,6 +16,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 
@@ -76,7 +77,14 @@ def _make_ip_parts():
             }
         )
 
-    return F.pandas_udf(parse_many, "family int, hi bigint, lo bigint")
+    parts = T.StructType(
+        [
+            T.StructField("family", T.IntegerType()),
+            T.StructField("hi", T.LongType()),
+            T.StructField("lo", T.LongType()),
+        ]
+    )
+    return F.pandas_udf(parse_many, parts)
 
 
 # Parse address text into ``family, hi, lo``.  Spark has no IP functions and

@@ -17,11 +17,10 @@ from trafficlens.plans import inputs
 # Page names left out of popularity reports: site sections, not content.
 IGNORED_PAGES = ["test", "users", "images"]
 
-ONE = F.lit(1)
 
 
 def _count(alias: str = "counts"):
-    return F.count(ONE).alias(alias)
+    return F.count(F.lit(1)).alias(alias)
 
 
 def _share(df: DataFrame, value: str, out: str) -> DataFrame:

@@ -9,7 +9,6 @@ from trafficlens.operators.geo import parse_networks
 from trafficlens.operators.parse import NO_REQUEST_ID, invalid_lines, valid_request_lines, valid_time_lines
 from trafficlens.plans import inputs
 
-ONE = F.lit(1)
 
 
 def arrival_order(files: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def duplicate_request_ids(classified: DataFrame) -> DataFrame:
     """Request ids on two or more valid lines: line count, distinct texts and the winning line."""
     valid = valid_request_lines(classified).select(F.col("rec.request_id").alias("request_id"), "file_name", "line_no", "line")
     grouped = valid.groupBy("request_id").agg(
-        F.count(ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.countDistinct(F.col("line").cast("binary")).alias("variants"),
         F.min(F.struct("file_name", "line_no")).alias("first"),
     )
@@ -51,7 +50,7 @@ def ingest_batch_stats(classified: DataFrame) -> DataFrame:
     is_valid = classified["reason"].isNull() | (classified["reason"] == NO_REQUEST_ID)
     t = F.when(is_valid, F.col("rec.time_iso8601"))
     return classified.groupBy("file_name").agg(
-        F.count(ONE).alias("lines_read"),
+        F.count(F.lit(1)).alias("lines_read"),
         F.count(t).alias("valid_lines"),
         F.min(t).alias("min_time"),
         F.max(t).alias("max_time"),
@@ -61,9 +60,9 @@ def ingest_batch_stats(classified: DataFrame) -> DataFrame:
 def file_ingest_yield(classified: DataFrame) -> DataFrame:
     """Per file in name order: valid lines, requests first seen there, and repeats."""
     valid = valid_request_lines(classified).select(F.col("rec.request_id").alias("request_id"), "file_name", "line_no")
-    per_file = valid.groupBy("file_name").agg(F.count(ONE).alias("valid_lines"))
+    per_file = valid.groupBy("file_name").agg(F.count(F.lit(1)).alias("valid_lines"))
     firsts = valid.groupBy("request_id").agg(F.min(F.struct("file_name", "line_no")).alias("f"))
-    new = firsts.groupBy(F.col("f.file_name").alias("file_name")).agg(F.count(ONE).alias("new_requests"))
+    new = firsts.groupBy(F.col("f.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("new_requests"))
     files = classified.select("file_name").distinct()
     out = files.join(per_file, "file_name", "left").join(new, "file_name", "left")
     valid_lines = F.coalesce("valid_lines", F.lit(0)).cast("bigint")
@@ -79,7 +78,7 @@ def file_ingest_yield(classified: DataFrame) -> DataFrame:
 def late_lines_by_file(classified: DataFrame, files: DataFrame) -> DataFrame:
     """Per arriving file: valid lines older than anything that arrived before it, and by how much."""
     valid = valid_time_lines(classified).select("file_name", F.col("rec.time_iso8601").alias("time"))
-    latest = valid.groupBy("file_name").agg(F.max("time").alias("_max"), F.count(ONE).alias("valid_lines"))
+    latest = valid.groupBy("file_name").agg(F.max("time").alias("_max"), F.count(F.lit(1)).alias("valid_lines"))
     listing = files.where(F.col("file_name").endswith(".log")).select("file_name", "modified_at")
     earlier = Window.orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     ordered = listing.join(latest, "file_name", "left").withColumn("max_before", F.max("_max").over(earlier))
@@ -87,7 +86,7 @@ def late_lines_by_file(classified: DataFrame, files: DataFrame) -> DataFrame:
     bounds = F.broadcast(ordered.select("file_name", "max_before"))
     late = valid.join(bounds, "file_name").where(F.col("time") < F.col("max_before"))
     per_file = late.groupBy("file_name").agg(
-        F.count(ONE).alias("late_lines"),
+        F.count(F.lit(1)).alias("late_lines"),
         F.max(F.timestamp_diff("SECOND", F.col("time"), F.col("max_before"))).alias("max_lateness_seconds"),
     )
     return ordered.join(per_file, "file_name", "left").select(

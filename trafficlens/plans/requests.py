@@ -14,7 +14,7 @@ from trafficlens.operators.series import fill_time_gaps
 from trafficlens.plans import inputs
 from trafficlens.session import new_run_dir
 
-T = F.col("time_iso8601")
+TIME = "time_iso8601"
 
 
 def status_counts(access: DataFrame) -> DataFrame:
@@ -24,29 +24,29 @@ def status_counts(access: DataFrame) -> DataFrame:
 
 def status_by_day(access: DataFrame) -> DataFrame:
     """Requests per UTC day and status."""
-    return access.groupBy(F.to_date(T).alias("day_date"), "status").agg(F.count(F.lit(1)).alias("counts"))
+    return access.groupBy(F.to_date(F.col(TIME)).alias("day_date"), "status").agg(F.count(F.lit(1)).alias("counts"))
 
 
 def requests_by_elapsed_day(access: DataFrame) -> DataFrame:
     """Requests per whole 24 hours elapsed since the first request."""
-    timed = access.where(T.isNotNull())
-    t0 = timed.select(F.min(T)).scalar()
-    elapsed = F.timestamp_diff("MICROSECOND", t0, T)
+    timed = access.where(F.col(TIME).isNotNull())
+    t0 = timed.select(F.min(F.col(TIME))).scalar()
+    elapsed = F.timestamp_diff("MICROSECOND", t0, F.col(TIME))
     days = F.floor(elapsed / F.lit(86_400_000_000)).cast("int")
     return timed.groupBy(days.alias("days")).agg(F.count(F.lit(1)).alias("counts"))
 
 
 def requests_by_calendar_day(access: DataFrame) -> DataFrame:
     """Requests per calendar day since the first request's UTC date."""
-    timed = access.where(T.isNotNull())
-    d0 = timed.select(F.min(F.to_date(T))).scalar()
-    days = F.datediff(F.to_date(T), d0).cast("int")
+    timed = access.where(F.col(TIME).isNotNull())
+    d0 = timed.select(F.min(F.to_date(F.col(TIME)))).scalar()
+    days = F.datediff(F.to_date(F.col(TIME)), d0).cast("int")
     return timed.groupBy(days.alias("days")).agg(F.count(F.lit(1)).alias("counts"))
 
 
 def requests_by_weekday(access: DataFrame) -> DataFrame:
     """Requests per weekday (1 = Monday) of their UTC time; no gap filling."""
-    return access.groupBy(iso_weekday(T).alias("weekday")).agg(F.count(F.lit(1)).alias("counts"))
+    return access.groupBy(iso_weekday(F.col(TIME)).alias("weekday")).agg(F.count(F.lit(1)).alias("counts"))
 
 
 def requests_per_connection(access: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def requests_in_time_range(access: DataFrame, start, end) -> DataFrame:
     stored table partitioned by date the partition filter prunes files.
     """
     start_ts, end_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    cond = (T >= start_ts) & (T <= end_ts)
+    cond = (F.col(TIME) >= start_ts) & (F.col(TIME) <= end_ts)
     if "date" in access.columns:
         cond = cond & (F.col("date") >= F.to_date(start_ts)) & (F.col("date") <= F.to_date(end_ts))
     return access.where(cond)
@@ -98,7 +98,7 @@ def connection_page_counts(access: DataFrame, views: DataFrame) -> DataFrame:
 
 def hourly_request_counts(access: DataFrame) -> DataFrame:
     """Requests per hour, every hour from the first to the last, zeros included."""
-    counts = access.where(T.isNotNull()).groupBy(hour_start(T).alias("time")).agg(F.count(F.lit(1)).alias("counts"))
+    counts = access.where(F.col(TIME).isNotNull()).groupBy(hour_start(F.col(TIME)).alias("time")).agg(F.count(F.lit(1)).alias("counts"))
     return fill_time_gaps(counts, [], "time", 1)
 
 

@@ -26,7 +26,6 @@ from trafficlens.operators.series import fill_slots, fill_time_gaps, gaussian_sm
 from trafficlens.plans import inputs
 from trafficlens.plans.pages import IGNORED_PAGES, rolling_week_mean
 
-ONE = F.lit(1)
 
 
 def view_cells(views: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def view_cells(views: DataFrame) -> DataFrame:
         "hour",
         time_of_day_slot(F.col("local_time"), 10).alias("local_slot"),
         (F.col("time") == F.col("day")).alias("at_midnight"),
-    ).agg(F.count(ONE).alias("n"))
+    ).agg(F.count(F.lit(1)).alias("n"))
 
 
 def matched_cells(views: DataFrame, specs: DataFrame) -> DataFrame:
