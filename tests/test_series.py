@@ -30,13 +30,14 @@ def numpy_smooth(x, sigma, mode):
     return np.convolve(padded, w[::-1], mode="valid")
 
 
+@pytest.mark.parametrize("engine", ["pandas", "window"])
 @pytest.mark.parametrize("mode", ["wrap", "reflect", "mirror"])
-def test_gaussian_smoothing_matches_numpy(spark, mode):
+def test_gaussian_smoothing_matches_numpy(spark, mode, engine):
     rng = np.random.default_rng(7)
     series = {g: rng.integers(0, 30, n).astype(float) for g, n in [(1, 1), (2, 2), (3, 7), (4, 120)]}
     rows = [(g, i, float(v)) for g, x in series.items() for i, v in enumerate(x)]
     df = spark.createDataFrame(rows, "g int, t int, v double")
-    got = {(r.g, r.t): r.smoothed for r in gaussian_smooth(df, ["g"], "t", "v", 5.0, mode).collect()}
+    got = {(r.g, r.t): r.smoothed for r in gaussian_smooth(df, ["g"], "t", "v", 5.0, mode, engine=engine).collect()}
     for g, x in series.items():
         expected = numpy_smooth(x, 5.0, mode)
         for i, e in enumerate(expected):
@@ -50,9 +51,10 @@ def test_wrap_keeps_the_total_and_one_row_is_unchanged(spark):
     assert math.isclose(totals[1], 9.0) and math.isclose(totals[2], 4.0)
 
 
-def test_nulls_spread_to_every_output_that_reads_them(spark):
+@pytest.mark.parametrize("engine", ["pandas", "window"])
+def test_nulls_spread_to_every_output_that_reads_them(spark, engine):
     df = spark.createDataFrame([(1, i, None if i == 0 else 1.0) for i in range(40)], "g int, t int, v double")
-    got = {r.t: r.smoothed for r in gaussian_smooth(df, ["g"], "t", "v", 4.0, "reflect").collect()}
+    got = {r.t: r.smoothed for r in gaussian_smooth(df, ["g"], "t", "v", 4.0, "reflect", engine=engine).collect()}
     r = 16
     assert all(got[i] is None for i in range(r + 1))
     assert got[r + 1] is not None
