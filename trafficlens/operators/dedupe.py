@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens import schemas
@@ -11,13 +11,16 @@ from trafficlens import schemas
 def first_per_key(df: DataFrame, key: str, order: list[Column | str], payload: str = "rec") -> DataFrame:
     """One row per ``key``: the payload of the row that sorts first by ``order``.
 
-    Implemented as ``min(struct(order..., payload))`` per key: the aggregate
-    combines map-side, so a key repeated on many rows (a replayed file, a hot
-    id) is reduced before the shuffle, and no group is ever held whole.
+    Written as ``row_number() == 1`` over the key.  Spark plans this as a
+    group limit: each task first keeps only its own first row per key
+    (map-side, before the shuffle), so a key repeated on many rows (a
+    replayed file, a hot id) is reduced before it moves, and the final
+    pass streams sorted rows without holding any group in memory.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col(payload).alias("_p"))
-    return df.groupBy(key).agg(F.min(ranked).alias("_first")).select(F.col("_first._p").alias(payload))
+    w = Window.partitionBy(key).orderBy(*order_cols)
+    ranked = df.withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") == 1).select(payload)
 
 
 def first_requests(valid_lines: DataFrame, order: list[Column | str] | None = None) -> DataFrame:

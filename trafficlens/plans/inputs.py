@@ -16,9 +16,20 @@ from trafficlens.sources.tables import read_table
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of ``.log`` files only."""
+    """Lines of ``.log`` files only.
+
+    Parsing dominates the cost of every job, so the scan must give every
+    core work.  A large input has many more splits than cores and is used as
+    read.  A small one (a single row group) is spread round-robin over the
+    cores once and kept; keeping it also stops the parse filters from being
+    pushed back below the spread onto the few scan tasks.
+    """
     prepare_session(spark)
-    return log_file_lines(read_table(spark, folder, "log_lines"))
+    lines = log_file_lines(read_table(spark, folder, "log_lines"))
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return lines
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
