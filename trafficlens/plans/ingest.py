@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,7 +111,17 @@ def ingest_lines(
     Running the same batch again adds nothing anywhere.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines, offset)
+    # Four writes read the parsed batch; parse it once and keep it until done.
+    classified = classify_lines(lines, offset).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _ingest_classified(spark, classified, store, geo, order, ingest_batch)
+    finally:
+        classified.unpersist()
+
+
+def _ingest_classified(
+    spark: SparkSession, classified: DataFrame, store: str, geo: DataFrame, order: list | None, ingest_batch: int | None
+) -> DataFrame:
     bad = classified.where(F.col("reason").isin(NOT_JSON, BAD_TIME)).select(
         "file_name", "line_no", "reason", "line", F.localtimestamp().alias("quarantined_at")
     )
