@@ -68,10 +68,11 @@ def test_gap_fill_orders_and_fills(spark):
     assert got == [(0, 2), (1, 0), (2, 0), (3, 1)]
 
 
-def test_week_mean_excludes_current_and_week_old_hour(spark):
+@pytest.mark.parametrize("dense", [False, True])
+def test_week_mean_excludes_current_and_week_old_hour(spark, dense):
     base = dt.datetime(2024, 1, 1)
     df = spark.createDataFrame([(base + dt.timedelta(hours=i), i) for i in range(400)], "hour timestamp_ntz, counts bigint")
-    got = {r.hour: r.rolling_mean for r in rolling_week_mean(df, [], "hour").collect()}
+    got = {r.hour: r.rolling_mean for r in rolling_week_mean(df, [], "hour", dense=dense).collect()}
     at = lambda i: got[base + dt.timedelta(hours=i)]
     assert at(0) == 0 and at(1) == 0 and at(167) == 83 and at(300) == 216
 

@@ -88,10 +88,27 @@ def with_hour_index(series: DataFrame, by: list[str], bucket: str) -> DataFrame:
     return series.withColumn("_h", F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(bucket)))
 
 
-def rolling_week_mean(series: DataFrame, by: list[str], bucket: str, value: str = "counts", empty=0.0) -> DataFrame:
-    """Mean over the previous 167 hours (the hour a week back and the current one excluded)."""
-    indexed = with_hour_index(series, by, bucket)
-    rolled = trailing_mean(indexed, by, "_h", value, -167, -1).drop("_h")
+def rolling_week_mean(
+    series: DataFrame, by: list[str], bucket: str, value: str = "counts", empty=0.0, dense: bool = False
+) -> DataFrame:
+    """Mean over the previous 167 hours (the hour a week back and the current one excluded).
+
+    ``dense=True`` is for gap-filled hourly series, where row offsets are
+    hour offsets: the mean is then a difference of running sums read with
+    ``lag``, one pass and constant work per row.  Otherwise an hour-range
+    window frame is used, which also handles series with missing buckets.
+    """
+    if dense:
+        order = Window.partitionBy(*by).orderBy(F.col(bucket))
+        running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        total = F.sum(F.col(value)).over(running)
+        rolled = series.withColumn("_cum", total).withColumn("_i", F.row_number().over(order) - 1)
+        frame_sum = F.lag("_cum", 1, 0).over(order) - F.lag("_cum", 168, 0).over(order)
+        frame_n = F.least(F.col("_i"), F.lit(167))
+        rolled = rolled.withColumn("rolling_mean", F.when(frame_n > 0, frame_sum / frame_n)).drop("_cum", "_i")
+    else:
+        indexed = with_hour_index(series, by, bucket)
+        rolled = trailing_mean(indexed, by, "_h", value, -167, -1).drop("_h")
     if empty is None:
         return rolled
     return rolled.withColumn("rolling_mean", F.coalesce(F.col("rolling_mean"), F.lit(float(empty))))
@@ -99,7 +116,7 @@ def rolling_week_mean(series: DataFrame, by: list[str], bucket: str, value: str
 
 def rolling_week_mean_hourly(views: DataFrame) -> DataFrame:
     """Hourly views with their one-week trailing mean (current hour excluded)."""
-    return rolling_week_mean(hourly_view_counts(views), [], "hour").select("hour", "counts", "rolling_mean")
+    return rolling_week_mean(hourly_view_counts(views), [], "hour", dense=True).select("hour", "counts", "rolling_mean")
 
 
 def smoothed_hourly_counts(views: DataFrame, sigma: float = 5.0) -> DataFrame:

@@ -121,7 +121,7 @@ def traffic_trend(cells: DataFrame, sigma: float = 20.0) -> DataFrame:
     """Per segment, smoothed one-week trailing mean of hourly views relative to its size."""
     hourly = cells.groupBy("filter_id", "hour").agg(F.sum("n").cast("bigint").alias("counts"))
     filled = fill_time_gaps(hourly, ["filter_id"], "hour", 1)
-    rolled = rolling_week_mean(filled, ["filter_id"], "hour")
+    rolled = rolling_week_mean(filled, ["filter_id"], "hour", dense=True)
     smoothed = gaussian_smooth(rolled, ["filter_id"], "hour", "rolling_mean", sigma, "wrap")
     total = Window.partitionBy("filter_id")
     return smoothed.select(
