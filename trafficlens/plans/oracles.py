@@ -88,6 +88,39 @@ INVALID_LOG_LINES = ACCESS_LOG.replace("), access_log AS (", "), unused AS (") +
     "SELECT file_name, line_no, reason, line FROM classified WHERE reason IS NOT NULL"
 )
 
+_CLASSIFIED_ONLY = ACCESS_LOG.replace("), access_log AS (", "), unused AS (")
+
+INGEST_BATCH_STATS = _CLASSIFIED_ONLY + """
+SELECT file_name,
+       count(*) AS lines_read,
+       count(*) FILTER (WHERE reason IS NULL OR reason = 'no_request_id') AS valid_lines,
+       CAST(min(t) FILTER (WHERE reason IS NULL OR reason = 'no_request_id') AS TIMESTAMP) AS min_time,
+       CAST(max(t) FILTER (WHERE reason IS NULL OR reason = 'no_request_id') AS TIMESTAMP) AS max_time
+FROM classified GROUP BY file_name
+"""
+
+DUPLICATE_REQUEST_IDS = _CLASSIFIED_ONLY + """
+SELECT rid AS request_id,
+       count(*) AS lines,
+       count(DISTINCT line) AS variants,
+       arg_min(file_name, (file_name, line_no)) AS first_file,
+       arg_min(line_no, (file_name, line_no)) AS first_line_no
+FROM classified WHERE reason IS NULL
+GROUP BY rid HAVING count(*) >= 2
+"""
+
+FILE_INGEST_YIELD = _CLASSIFIED_ONLY + """
+, valid AS (SELECT rid, file_name, line_no FROM classified WHERE reason IS NULL)
+, firsts AS (SELECT rid, arg_min(file_name, (file_name, line_no)) AS file_name FROM valid GROUP BY rid)
+SELECT f.file_name,
+       coalesce(v.n, 0) AS valid_lines,
+       coalesce(n.n, 0) AS new_requests,
+       coalesce(v.n, 0) - coalesce(n.n, 0) AS repeated_lines
+FROM (SELECT DISTINCT file_name FROM classified) f
+LEFT JOIN (SELECT file_name, count(*) AS n FROM valid GROUP BY file_name) v USING (file_name)
+LEFT JOIN (SELECT file_name, count(*) AS n FROM firsts GROUP BY file_name) n USING (file_name)
+"""
+
 SELECT_LOG_FILES = """
 SELECT file_name,
        CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS position,
@@ -104,4 +137,7 @@ ORACLES = {
     "classify_request_uris": CLASSIFY_REQUEST_URIS,
     "invalid_log_lines": INVALID_LOG_LINES,
     "select_log_files": SELECT_LOG_FILES,
+    "ingest_batch_stats": INGEST_BATCH_STATS,
+    "duplicate_request_ids": DUPLICATE_REQUEST_IDS,
+    "file_ingest_yield": FILE_INGEST_YIELD,
 }
