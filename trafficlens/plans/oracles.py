@@ -77,6 +77,24 @@ SELECT CAST(date_diff('day', (SELECT min(CAST(time_iso8601 AS DATE)) FROM access
 FROM access_log GROUP BY 1
 """
 
+REQUESTS_BY_ELAPSED_DAY = ACCESS_LOG + """
+SELECT CAST(floor(epoch_us(time_iso8601 - (SELECT min(time_iso8601) FROM access_log)) / 86400000000) AS INTEGER) AS days,
+       count(*) AS counts
+FROM access_log WHERE time_iso8601 IS NOT NULL GROUP BY 1
+"""
+
+REQUESTS_IN_TIME_RANGE = ACCESS_LOG + """
+SELECT * FROM access_log
+WHERE time_iso8601 BETWEEN TIMESTAMP '2024-03-31 00:00:00' AND TIMESTAMP '2024-03-31 23:59:59'
+"""
+
+EXPORT_HOURLY_COUNTS_CSV = ACCESS_LOG + """
+, hourly AS (SELECT date_trunc('hour', time_iso8601) AS time, count(*) AS counts FROM access_log GROUP BY 1)
+SELECT s.time, coalesce(h.counts, 0) AS counts
+FROM (SELECT unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time FROM hourly) s
+LEFT JOIN hourly h USING (time)
+"""
+
 CLASSIFY_REQUEST_URIS = ACCESS_LOG + r"""
 SELECT DISTINCT request_uri,
        suffix(request_uri, '/') AS is_page_path,
@@ -135,6 +153,9 @@ ORACLES = {
     "requests_per_connection": REQUESTS_PER_CONNECTION,
     "requests_by_calendar_day": REQUESTS_BY_CALENDAR_DAY,
     "classify_request_uris": CLASSIFY_REQUEST_URIS,
+    "requests_by_elapsed_day": REQUESTS_BY_ELAPSED_DAY,
+    "requests_in_time_range": REQUESTS_IN_TIME_RANGE,
+    "export_hourly_counts_csv": EXPORT_HOURLY_COUNTS_CSV,
     "invalid_log_lines": INVALID_LOG_LINES,
     "select_log_files": SELECT_LOG_FILES,
     "ingest_batch_stats": INGEST_BATCH_STATS,
