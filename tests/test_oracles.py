@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from trafficlens.plans import quality, requests
+from trafficlens.plans import pages, quality, requests
 from trafficlens.plans.oracles import ORACLES
 
 JOBS = {
@@ -23,6 +23,14 @@ JOBS = {
     "ingest_batch_stats": quality.ingest_batch_stats_job,
     "duplicate_request_ids": quality.duplicate_request_ids_job,
     "file_ingest_yield": quality.file_ingest_yield_job,
+    "page_name_counts": pages.page_name_counts_job,
+    "frequent_pages": pages.frequent_pages_job,
+    "page_popularity_all": pages.page_popularity_all_job,
+    "hourly_view_counts": pages.hourly_view_counts_job,
+    "time_of_day_counts": pages.time_of_day_counts_job,
+    "pages_per_connection": pages.pages_per_connection_job,
+    "weekday_hour_views": pages.weekday_hour_views_job,
+    "page_date_bounds": pages.page_date_bounds_job,
 }
 
 

@@ -139,6 +139,64 @@ LEFT JOIN (SELECT file_name, count(*) AS n FROM valid GROUP BY file_name) v USIN
 LEFT JOIN (SELECT file_name, count(*) AS n FROM firsts GROUP BY file_name) n USING (file_name)
 """
 
+# Page views without the geography columns: enough for queries over page, time and connection.
+PAGE_VIEWS = ACCESS_LOG + r"""
+, page_views AS (
+    SELECT request_id, connection, time_iso8601 AS time,
+           date_trunc('hour', time_iso8601) AS hour,
+           coalesce(nullif(regexp_extract(request_uri, '/([^/]+)/?$', 1), ''), 'home') AS page_name
+    FROM access_log
+    WHERE suffix(request_uri, '/') AND status = 200
+)
+"""
+
+PAGE_NAME_COUNTS = PAGE_VIEWS + "SELECT page_name, count(*) AS counts FROM page_views GROUP BY page_name"
+
+FREQUENT_PAGES = PAGE_VIEWS + (
+    "SELECT page_name, count(*) AS counts FROM page_views GROUP BY page_name HAVING count(*) > 10"
+)
+
+PAGE_POPULARITY_ALL = PAGE_VIEWS + """
+SELECT page_name, count(*) AS counts, count(*) / sum(count(*)) OVER () AS frequency
+FROM page_views WHERE page_name NOT IN ('test', 'users', 'images') GROUP BY page_name
+"""
+
+HOURLY_VIEW_COUNTS = PAGE_VIEWS + """
+, hourly AS (SELECT hour, count(*) AS counts FROM page_views GROUP BY hour)
+SELECT s.hour, coalesce(h.counts, 0) AS counts
+FROM (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM hourly) s
+LEFT JOIN hourly h USING (hour)
+"""
+
+TIME_OF_DAY_COUNTS = PAGE_VIEWS + """
+, slots AS (SELECT CAST(hour(time) * 60 + minute(time) - minute(time) % 10 AS INTEGER) AS slot, count(*) AS counts
+            FROM page_views GROUP BY 1)
+SELECT CAST(s.slot AS INTEGER) AS slot, printf('%02d:%02d', s.slot // 60, s.slot % 60) AS label, coalesce(c.counts, 0) AS counts
+FROM (SELECT unnest(range(0, 1440, 10)) AS slot) s LEFT JOIN slots c USING (slot)
+"""
+
+PAGES_PER_CONNECTION = PAGE_VIEWS + """
+SELECT distinct_pages, count(*) AS connections, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT connection, count(DISTINCT page_name) AS distinct_pages FROM page_views
+      WHERE connection IS NOT NULL GROUP BY connection)
+GROUP BY distinct_pages
+"""
+
+WEEKDAY_HOUR_VIEWS = PAGE_VIEWS + """
+, cells AS (SELECT CAST(isodow(time) AS INTEGER) AS weekday, CAST(hour(time) AS INTEGER) AS hour_of_day, count(*) AS views
+            FROM page_views GROUP BY 1, 2)
+SELECT CAST(w.weekday AS INTEGER) AS weekday, CAST(h.hour_of_day AS INTEGER) AS hour_of_day, coalesce(c.views, 0) AS views
+FROM (SELECT unnest(range(1, 8)) AS weekday) w
+CROSS JOIN (SELECT unnest(range(0, 24)) AS hour_of_day) h
+LEFT JOIN cells c ON c.weekday = w.weekday AND c.hour_of_day = h.hour_of_day
+"""
+
+PAGE_DATE_BOUNDS = PAGE_VIEWS + """
+SELECT page_name, min(time) AS first_time, max(time) AS last_time, count(*) AS views,
+       count(DISTINCT CAST(time AS DATE)) AS active_days
+FROM page_views GROUP BY page_name
+"""
+
 SELECT_LOG_FILES = """
 SELECT file_name,
        CAST(row_number() OVER (ORDER BY file_name) AS INTEGER) AS position,
@@ -161,4 +219,12 @@ ORACLES = {
     "ingest_batch_stats": INGEST_BATCH_STATS,
     "duplicate_request_ids": DUPLICATE_REQUEST_IDS,
     "file_ingest_yield": FILE_INGEST_YIELD,
+    "page_name_counts": PAGE_NAME_COUNTS,
+    "frequent_pages": FREQUENT_PAGES,
+    "page_popularity_all": PAGE_POPULARITY_ALL,
+    "hourly_view_counts": HOURLY_VIEW_COUNTS,
+    "time_of_day_counts": TIME_OF_DAY_COUNTS,
+    "pages_per_connection": PAGES_PER_CONNECTION,
+    "weekday_hour_views": WEEKDAY_HOUR_VIEWS,
+    "page_date_bounds": PAGE_DATE_BOUNDS,
 }
