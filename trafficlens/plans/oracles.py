@@ -168,6 +168,14 @@ FROM (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS h
 LEFT JOIN hourly h USING (hour)
 """
 
+SIX_HOUR_VIEW_COUNTS = PAGE_VIEWS + """
+, buckets AS (SELECT date_trunc('day', time) + to_hours(CAST(hour(time) // 6 * 6 AS BIGINT)) AS bucket, count(*) AS counts
+              FROM page_views GROUP BY 1)
+SELECT s.bucket, coalesce(b.counts, 0) AS counts
+FROM (SELECT unnest(generate_series(min(bucket), max(bucket), INTERVAL 6 HOUR)) AS bucket FROM buckets) s
+LEFT JOIN buckets b USING (bucket)
+"""
+
 TIME_OF_DAY_COUNTS = PAGE_VIEWS + """
 , slots AS (SELECT CAST(hour(time) * 60 + minute(time) - minute(time) % 10 AS INTEGER) AS slot, count(*) AS counts
             FROM page_views GROUP BY 1)
@@ -223,6 +231,7 @@ ORACLES = {
     "frequent_pages": FREQUENT_PAGES,
     "page_popularity_all": PAGE_POPULARITY_ALL,
     "hourly_view_counts": HOURLY_VIEW_COUNTS,
+    "six_hour_view_counts": SIX_HOUR_VIEW_COUNTS,
     "time_of_day_counts": TIME_OF_DAY_COUNTS,
     "pages_per_connection": PAGES_PER_CONNECTION,
     "weekday_hour_views": WEEKDAY_HOUR_VIEWS,
