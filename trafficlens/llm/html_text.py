@@ -148,8 +148,9 @@ def learn_tag_costs(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, f
     inside, measured against those of a word. The pages are those with the
     smallest hashes of their html.
     """
-    marked = pages.select("html").filter(F.lower("html").rlike("<(article|main)[ >]"))
-    chosen = marked.orderBy(F.xxhash64("html"), "html").limit(sample).repartition(8)
+    marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("hash"))
+    bound = marked.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    chosen = marked.filter(F.col("hash") <= F.lit(bound)).dropDuplicates(["hash"]).select("html")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
