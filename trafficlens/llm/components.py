@@ -9,6 +9,9 @@ neighbours need to fit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +48,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         if digest == state:
             return current.toDF("id", "component_id")
         state = digest
+
+
+def spanning_links(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all items that ``linked`` connects, found breadth first.
+
+    ``linked(i, rest)`` tells which of ``rest`` link with ``i``. What is
+    connected already isn't compared again, so a group of copies costs one pass.
+    """
+    left, links = np.arange(size), []
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            i = queue.pop()
+            found = linked(i, left)
+            links += [(i, j) for j in left[found]]
+            queue += left[found].tolist()
+            left = left[~found]
+    return links

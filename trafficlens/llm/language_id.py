@@ -169,6 +169,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_cosine: float
     return docs.select("doc_id", is_held_out().alias("held_out"), "text").mapInPandas(predict, PREDICTION_SCHEMA)
 
 
+def keep_known_languages(docs: DataFrame, model: LanguageModel, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``docs`` without the rows whose text is rejected; nothing else changes."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        found = map(shared.value.predict, texts)
+        return pd.Series([language != UNDETERMINED and cosine >= min_cosine for language, cosine in found], dtype=bool)
+
+    return docs.filter(known("text"))
+
+
 def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of the whole ``documents`` table, learned from the rows that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
