@@ -7,6 +7,7 @@ from trafficlens.functions.text import extract_page_name, first_forwarded_addr,
 from trafficlens.functions.time import format_slot_label, iso_weekday, parse_log_time, time_of_day_slot, to_local_time
 from trafficlens.functions.validate import is_known_zone, is_valid_date_text, is_valid_regex
 from trafficlens.functions.ip import with_ip_columns
+from trafficlens.operators.parse import classify_lines
 
 
 def one_col(spark, values, fn, dtype="string"):
@@ -104,3 +105,34 @@ def test_filter_value_checks(spark):
     assert one_col(spark, patterns, is_valid_regex) == [True, True, True, False, True]
     zones = ["Asia/Kathmandu", "asia/kathmandu", "UTC", "+05:00", "Mars/Olympus", "Australia/Lord_Howe"]
     assert one_col(spark, zones, is_known_zone) == [True, False, True, False, False, True]
+
+
+def test_parse_log_time_without_seconds_and_with_comma_fractions(spark):
+    values = ["2024-01-05T10:17Z", "20240105T1017Z", "2024-01-05T10:17", "2024-01-05T10:17+02:00", "2024-01-05T10:17:00,5Z", "2024-01-05T10:17:00Z\n"]
+    minute = dt.datetime(2024, 1, 5, 10, 17)
+    expected = [minute, minute, minute, minute.replace(hour=8), minute.replace(microsecond=500_000), None]
+    assert one_col(spark, values, parse_log_time) == expected
+    expected[3] = minute
+    assert one_col(spark, values, lambda c: parse_log_time(c, "drop")) == expected
+
+
+def test_zone_names_are_those_of_the_zone_database(spark):
+    zones = ["EST", "MST", "GMT+0", "ROC", "Asia/Kathmandu", "UTC", "Z", "UT", "SystemV/PST8", "+02:00", "est", None]
+    assert one_col(spark, zones, is_known_zone) == [True] * 6 + [False] * 6
+    frame = spark.createDataFrame([(dt.datetime(2024, 7, 1, 12), z) for z in ("EST", "MST", "GMT+0", "ROC")], "t timestamp_ntz, z string")
+    local = [r[0].hour for r in frame.select(to_local_time(F.col("t"), F.col("z"), is_known_zone(F.col("z")))).collect()]
+    assert local == [7, 5, 12, 20]
+
+
+def test_dates_have_nothing_after_them(spark):
+    assert one_col(spark, ["2024-05-01", "2024-05-01\n", ""], is_valid_date_text) == [True, False, True]
+
+
+def test_lines_are_one_json_object_and_nothing_else(spark):
+    good = '{"request_id":"a","time_iso8601":"2024-01-05T10:17:00Z","status":"200"}'
+    lines = [good, good + "\r", "\t" + good + "\t ", good + good, good + " junk }", good.replace('"', "'"), "[]", "5", "", good + ",", "{}"]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "line_no int, line string")
+    reasons = [r["reason"] for r in classify_lines(frame).orderBy("line_no").collect()]
+    assert reasons == [None] * 3 + ["not_json"] * 7 + ["bad_time"]
+    plan = classify_lines(frame).filter("reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

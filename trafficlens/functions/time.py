@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 # or none (meaning UTC).
 ISO_DATE_TIME = (
     r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
 
 WEEKDAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
-# The basic form's parts, rewritten to the extended form before the cast.
-_BASIC = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})?"
+# Either form's date and minute, rewritten to the extended form before the cast, and a time without seconds.
+_TO_MINUTE = r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?"
+_NO_SECONDS = r"(T\d{2}:\d{2}):(?=Z|[+-]|$)"
 _HAS_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -38,7 +39,8 @@ def parse_log_time(text: Column, offset: str = "convert") -> Column:
     """
     if offset not in ("convert", "drop"):
         raise ValueError("offset must be 'convert' or 'drop'")
-    extended = F.regexp_replace(text, _BASIC, "$1-$2-$3T$4:$5:$6")
+    extended = F.regexp_replace(F.translate(text, ",", "."), _TO_MINUTE, "$1-$2-$3T$4:$5:")
+    extended = F.regexp_replace(extended, _NO_SECONDS, "$1:00")
     if offset == "drop":
         wall = F.regexp_replace(extended, _HAS_OFFSET, "")
         return F.when(text.rlike(ISO_DATE_TIME), wall.try_cast("timestamp_ntz"))
@@ -92,5 +94,6 @@ def to_local_time(t: Column, zone: Column, zone_ok: Column | None = None) -> Col
     ``zone_ok`` guards rows whose zone is not a known zone name (they give
     null instead of failing the job).
     """
+    zone = F.when(zone == "ROC", F.lit("Asia/Taipei")).otherwise(zone)  # the JVM lacks this alias
     converted = F.convert_timezone(F.lit("UTC"), zone, t)
     return converted if zone_ok is None else F.when(zone_ok, converted)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-M-d with one- or two-digit month and day, nothing else.
-DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
-# Region-style zone names (Area/Location, UTC, EST5EDT ...), not offsets.
-ZONE_NAME = r"^[A-Za-z][A-Za-z0-9_+\-]*(/[A-Za-z0-9_+\-]+)*$"
-_OFFSET_STYLE = r"^(UTC|GMT|UT)[+-]"
+# IANA zones that the JVM doesn't list, but that times can be converted to.
+_UNLISTED_ZONES = ("EST", "HST", "MST", "ROC")
 
 
 def parse_date_text(text: Column) -> Column:
@@ -33,12 +34,7 @@ def is_valid_regex(pattern: Column) -> Column:
 
 
 def is_known_zone(zone: Column) -> Column:
-    """True for a known region time-zone name (case-sensitive); false otherwise."""
+    """True for an IANA time-zone name (case-sensitive) that times can be converted to; false otherwise."""
     resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), zone)
-    return (
-        zone.isNotNull()
-        & zone.rlike(ZONE_NAME)
-        & ~zone.rlike(_OFFSET_STYLE)
-        & resolved.isNotNull()
-        & (resolved == zone)
-    )
+    convertible = resolved.isNotNull() | zone.isin(*_UNLISTED_ZONES)
+    return F.coalesce(zone.isin(*sorted(available_timezones())) & convertible, F.lit(False))

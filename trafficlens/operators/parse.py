@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from trafficlens import schemas
 from trafficlens.functions.time import parse_log_time
@@ -25,8 +26,15 @@ BAD_TIME = "bad_time"
 NO_REQUEST_ID = "no_request_id"
 
 
-def _is_json_object(line: Column) -> Column:
-    return F.json_object_keys(line).isNotNull() & F.rtrim(line).endswith("}")
+def _wrapped_object(line: Column) -> Column:
+    """The request fields of a JSON object as ``line``, and ``complete`` if nothing else is on the line.
+
+    The line is parsed as a member of another object: that fails if anything
+    but white space follows it.
+    """
+    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"complete":true}'))
+    schema = StructType([StructField("line", schemas.RAW_JSON), StructField("complete", BooleanType())])
+    return F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
 
 
 def classify_lines(lines: DataFrame, offset: str = "convert") -> DataFrame:
@@ -34,8 +42,9 @@ def classify_lines(lines: DataFrame, offset: str = "convert") -> DataFrame:
 
     Input columns other than ``line`` pass through unchanged.
     """
-    raw = F.from_json(F.col("line"), schemas.RAW_JSON)
-    parsed = lines.withColumn("_is_obj", _is_json_object(F.col("line"))).withColumn("_raw", raw)
+    # The generator keeps later filters from repeating the parser for each field they test.
+    parsed = lines.select("*", F.explode(F.array(_wrapped_object(F.col("line")))).alias("_parsed"))
+    parsed = parsed.withColumn("_raw", F.when(F.col("_parsed.complete"), F.col("_parsed.line"))).drop("_parsed")
     typed = []
     for name, dtype in schemas.ACCESS_LOG_FIELDS:
         field = F.col("_raw")[name]
@@ -47,11 +56,11 @@ def classify_lines(lines: DataFrame, offset: str = "convert") -> DataFrame:
             typed.append(field.try_cast(dtype).alias(name))
     parsed = parsed.withColumn("rec", F.struct(*typed))
     reason = (
-        F.when(~F.col("_is_obj"), F.lit(NOT_JSON))
+        F.when(F.col("_raw").isNull(), F.lit(NOT_JSON))
         .when(F.col("rec.time_iso8601").isNull(), F.lit(BAD_TIME))
         .when(F.col("rec.request_id").isNull(), F.lit(NO_REQUEST_ID))
     )
-    return parsed.withColumn("reason", reason).drop("_is_obj", "_raw")
+    return parsed.withColumn("reason", reason).drop("_raw")
 
 
 def valid_time_lines(classified: DataFrame) -> DataFrame:

@@ -16,20 +16,9 @@ from trafficlens.sources.tables import read_table
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of ``.log`` files only.
-
-    Parsing dominates the cost of every job, so the scan must give every
-    core work.  A large input has many more splits than cores and is used as
-    read.  A small one (a single row group) is spread round-robin over the
-    cores once and kept; keeping it also stops the parse filters from being
-    pushed back below the spread onto the few scan tasks.
-    """
+    """Lines of ``.log`` files only."""
     prepare_session(spark)
-    lines = log_file_lines(read_table(spark, folder, "log_lines"))
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return lines
+    return log_file_lines(read_table(spark, folder, "log_lines"))
 
 
 def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,13 +29,9 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
 def access_log(spark: SparkSession, folder: str) -> DataFrame:
     """The access log: first valid line per request id, files in name order.
 
-    Persisted (memory, spilling to disk): many jobs read it several times,
-    and identical plans share one cache entry, so deriving it again reuses
-    the blocks instead of parsing the raw lines again.  Lost blocks are
-    recomputed from the lines.
+    Not persisted, so a job parses and carries only the fields it uses.
     """
-    access = first_requests(valid_request_lines(classified_lines(spark, folder)))
-    return access.persist(StorageLevel.MEMORY_AND_DISK)
+    return first_requests(valid_request_lines(classified_lines(spark, folder)))
 
 
 def geo_networks(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +39,11 @@ def geo_networks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Page views of the access log, enriched with geography and local time (persisted)."""
+    """Page views of the access log, enriched with geography and local time.
+
+    Persisted (memory, spilling to disk), because reports read them several
+    times. Lost blocks are computed again from the lines.
+    """
     views = derive_page_views(access_log(spark, folder), geo_networks(spark, folder))
     return views.persist(StorageLevel.MEMORY_AND_DISK)
 
