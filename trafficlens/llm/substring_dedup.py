@@ -272,6 +272,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut_out(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         out = []
         for text, found in zip(texts, ranges, strict=True):
+            if found is None:
+                out.append(text)
+                continue
             _, _, starts, _, data = word_hashes([text])
             kept = _kept(len(starts), found)
             pieces = [data[a:b] for a, b, keep in zip(starts, np.append(starts[1:], len(data)), kept, strict=True) if keep]
