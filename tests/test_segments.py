@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from trafficlens.operators.segments import match_segments, segment_specs, time_in_range, validate_filters
+from trafficlens.operators.segments import segment_specs, validate_filters
 from trafficlens.plans import segments as reports
 
 FILTER_SCHEMA = (
@@ -81,6 +81,33 @@ def test_members_equal_brute_force(spark):
     assert got == brute_force()
 
 
+def test_many_pages_and_segments_that_only_have_dates(spark):
+    start = D(2024, 1, 1)
+    times = [start + dt.timedelta(hours=7 * i) for i in range(400)]
+    rows = [(f"r{i}", "1.1.1.1", t, "Sweden", "Europe", f"page-{i}", t) for i, t in enumerate(times)]
+    bounds = [(start + dt.timedelta(days=d), start + dt.timedelta(days=2 * d)) for d in range(1, 41)]
+    saved = [(d, d, 0, f"{a:%Y-%m-%d}", f"{b:%Y-%m-%d}", None, None, None, a) for d, (a, b) in enumerate(bounds)]
+    saved.append((99, 99, 0, "2024-01-10", "", ["Swe"], ["Europe", "Asia"], ["page-1.*7$"], start))
+    specs = segment_specs(spark.createDataFrame(saved, FILTER_SCHEMA))
+    got = {(r.filter_id, r.request_id) for r in reports.segment_members(spark.createDataFrame(rows, VIEW_SCHEMA), specs).collect()}
+    expected = {(d, f"r{i}") for d, (a, b) in enumerate(bounds) for i, t in enumerate(times) if a <= t <= b}
+    expected |= {(99, f"r{i}") for i, t in enumerate(times) if t >= D(2024, 1, 10) and re.search("page-1.*7$", f"page-{i}")}
+    assert got == expected
+
+
+def test_whole_values_and_whole_end_day(spark):
+    saved = [
+        (1, 1, 0, "", "", ["Niger", "(draft"], None, None, None),
+        (2, 1, 1, "", "2024-01-02", None, None, None, None),
+        (3, 1, 2, "", "", [r"a\Eb"], None, None, None),
+    ]
+    odd = ("v6", None, D(2024, 1, 9), r"a\Eb", "unknown", "home", D(2024, 1, 9))
+    rows = spark.createDataFrame([*VIEWS, odd], VIEW_SCHEMA)
+    specs = segment_specs(spark.createDataFrame(saved, FILTER_SCHEMA), whole_values=True, whole_end_day=True)
+    got = {(r.filter_id, r.request_id) for r in reports.segment_members(rows, specs).collect()}
+    assert got == {(1, "v1"), (2, "v1"), (2, "v2"), (2, "v3"), (3, "v6")}
+
+
 def test_cells_and_rows_give_the_same_hit_counts(spark):
     specs = segment_specs(filters(spark))
     v = views(spark).withColumn("day", F.to_date("time").cast("timestamp_ntz")).withColumn(

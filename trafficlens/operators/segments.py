@@ -7,19 +7,16 @@ unanchored, case-sensitive search, so ``Niger`` also selects ``Nigeria``.
 Dates are ``yyyy-M-d`` and mean midnight: the start day is included, the end
 day only at exactly 00:00:00.
 
-Matching never pairs every view with every segment.  Each pattern is first
-resolved against the *distinct* values of its dimension (a bounded set:
-countries, continents, pages), which turns a segment into explicit allowed
-values.  A segment then becomes join keys ``(mask, country, continent, page)``
-where unconstrained dimensions hold a wildcard, and each view emits the same
-kinds of keys for the masks in use.  The equi-join yields exactly the
-(view, segment) pairs whose dimensions match; only the date test remains.
+Matching joins on keys.  A segment is found by its narrowest constrained
+dimension (page, else country, else continent) and by day: its pattern is
+resolved against the values that occur, and each value and day in its date
+range is a key.  The other patterns are tested on the joined rows only.  A
+segment without patterns has a key for each day and part of the rows, so no key
+gathers all views.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +24,28 @@ from trafficlens.functions.validate import is_valid_date_text, is_valid_regex, p
 from trafficlens.session import shared_work_dir
 
 DIMENSIONS = [("countries", "country"), ("continents", "continent"), ("page_names", "page_name")]
-WILDCARD = "\u0000*"
+
+#: Dimensions by which segments are found, narrowest first.
+LEADS = ["page_name", "country", "continent"]
+#: Parts into which a day's views are split for segments without patterns.
+PARTS = 16
+KEY = ["_lead", "_value", "_day"]
 
 BAD_DATE_FROM = "bad_date_from"
 BAD_DATE_TO = "bad_date_to"
 BAD_PATTERN = "bad_pattern"
 
 
-def validate_filters(filters: DataFrame) -> DataFrame:
+def validate_filters(filters: DataFrame, whole_values: bool = False) -> DataFrame:
     """One row per filter row: ``filter_id, request_no, row_ok, request_ok, reason``.
 
     A row is valid when both dates are empty or real ``yyyy-M-d`` dates and
     every list value compiles as a regular expression.  A request is valid
-    when all its rows are valid and no ``idx`` repeats within it.
+    when all its rows are valid and no ``idx`` repeats within it.  With
+    ``whole_values`` the values are plain text, so any will do.
     """
     patterns_ok = F.lit(True)
-    for list_col, _ in DIMENSIONS:
+    for list_col, _ in [] if whole_values else DIMENSIONS:
         patterns_ok = patterns_ok & F.coalesce(
             F.forall(F.col(list_col), lambda v: is_valid_regex(v)), F.lit(True)
         )
@@ -65,149 +68,120 @@ def validate_filters(filters: DataFrame) -> DataFrame:
     )
 
 
-def segment_specs(filters: DataFrame) -> DataFrame:
+def _whole_value(value: Column) -> Column:
+    """A pattern for the text of ``value`` itself."""
+    return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+
+def segment_specs(filters: DataFrame, whole_values: bool = False, whole_end_day: bool = False) -> DataFrame:
     """Segments of valid requests with bounds and one pattern per dimension.
 
     Columns: ``filter_id, request_no, segment, start, end`` (midnight
     timestamps or null) and ``country_pattern, continent_pattern,
     page_name_pattern`` (null when the list is null or empty).
+
+    With ``whole_values`` a list's values are compared as they are, so that
+    ``Niger`` does not select ``Nigeria``.  With ``whole_end_day`` the end day
+    counts up to its last microsecond.
     """
-    checked = validate_filters(filters).where("request_ok").select("filter_id")
+    checked = validate_filters(filters, whole_values).where("request_ok").select("filter_id")
     valid = filters.join(checked, "filter_id", "left_semi")
+    end = parse_date_text(F.col("date_to")).cast("timestamp_ntz")
+    if whole_end_day:
+        end = end + F.expr("INTERVAL '0 23:59:59.999999' DAY TO SECOND")
     cols = [
         "filter_id",
         "request_no",
         (F.col("idx") + 1).cast("int").alias("segment"),
         parse_date_text(F.col("date_from")).cast("timestamp_ntz").alias("start"),
-        parse_date_text(F.col("date_to")).cast("timestamp_ntz").alias("end"),
+        end.alias("end"),
     ]
     for list_col, dim in DIMENSIONS:
         values = F.col(list_col)
-        cols.append(
-            F.when(F.coalesce(F.size(values), F.lit(0)) > 0, F.array_join(values, "|", "")).alias(f"{dim}_pattern")
-        )
+        pattern = F.array_join(values, "|", "")
+        if whole_values:
+            pattern = F.concat(F.lit(r"\A(?:"), F.array_join(F.transform(values, _whole_value), "|", ""), F.lit(r")\z"))
+        cols.append(F.when(F.coalesce(F.size(values), F.lit(0)) > 0, pattern).alias(f"{dim}_pattern"))
     return valid.select(*cols)
 
 
-def dimension_values(df: DataFrame) -> DataFrame:
-    """Distinct ``(dim, value)`` pairs of the three dimensions, in one pass."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(dim).alias("dim"), F.col(dim).alias("value")) for _, dim in DIMENSIONS])
-    )
-    return df.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
-
+def _with_keys(df: DataFrame, time_col: str, leads: DataFrame) -> DataFrame:
+    """Each row once for every lead in ``leads``, with its value there and its day."""
+    part = F.pmod(F.xxhash64(time_col, *LEADS), F.lit(PARTS)).cast("string")
+    values = [F.col(dim) for dim in LEADS] + [part]
+    entries = F.array(*[F.struct(F.lit(i).alias("_lead"), v.alias("_value")) for i, v in enumerate(values)])
+    keyed = df.withColumn("_day", F.to_date(time_col)).select("*", F.inline(entries))
+    return keyed.join(F.broadcast(leads), "_lead", "left_semi")  # at most one row per lead
 
-def segment_keys(specs: DataFrame, values: DataFrame) -> DataFrame:
-    """Join keys of every segment.
 
-    Columns: ``filter_id, request_no, start, end, mask`` and one key per
-    dimension (a value, or the wildcard when unconstrained).  ``values`` are
-    the distinct ``(dim, value)`` pairs to resolve patterns against
-    (:func:`dimension_values` of the rows being matched).
+def segment_keys(keyed: DataFrame, specs: DataFrame) -> DataFrame:
+    """The keys of every segment among those of the rows in ``keyed``.
 
-    Each distinct pattern is tested against each distinct value of its
-    dimension; both sets are bounded by the dimension domains (countries,
-    continents, pages), and the values are broadcast.  A pattern matching
-    every value counts as no constraint.  A segment whose pattern matches no
-    value gets no keys.  The result is checkpointed: it is small and cutting
-    its lineage keeps the plans of the reports compact.
+    A regular expression cannot be a join key, so every distinct pattern is
+    tested against every distinct value of its dimension; the values are spread
+    over as many groups as a shuffle has partitions.  The result is
+    checkpointed, which keeps the plans of the reports compact.
     """
-    per_dim = specs.select(
-        "filter_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(dim).alias("dim"), F.col(f"{dim}_pattern").alias("pattern")) for _, dim in DIMENSIONS])
-        ).alias("d"),
-    ).select("filter_id", "d.*")
-    constrained = per_dim.where(F.col("pattern").isNotNull())
-    patterns = constrained.select("dim", "pattern").distinct()
-    vals = F.broadcast(values)
-    hits = patterns.join(vals, (patterns["dim"] == vals["dim"]) & F.rlike(vals["value"], patterns["pattern"])).select(
-        patterns["dim"], "pattern", "value"
+    spark = keyed.sparkSession
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    days = keyed.select(*KEY).where(F.col("_value").isNotNull()).distinct()
+    values = days.select("_lead", "_value").distinct().withColumn(
+        "_group", F.pmod(F.xxhash64("_value"), F.lit(groups)).cast("int")
     )
-    n_values = values.groupBy("dim").agg(F.count(F.lit(1)).alias("_n"))
-    n_hits = hits.groupBy("dim", "pattern").agg(F.count(F.lit(1)).alias("_hits"))
-    everything = n_hits.join(n_values, "dim").where(F.col("_hits") == F.col("_n")).select("dim", "pattern")
-    narrow = hits.join(everything, ["dim", "pattern"], "left_anti")
-    allowed = (
-        constrained.join(narrow, ["dim", "pattern"])
-        .select("filter_id", "dim", "value")
-        .unionByName(
-            constrained.join(everything, ["dim", "pattern"], "left_semi").select(
-                "filter_id", "dim", F.lit(WILDCARD).alias("value")
-            )
-        )
-        .unionByName(per_dim.where(F.col("pattern").isNull()).select("filter_id", "dim", F.lit(WILDCARD).alias("value")))
+    patterns = specs.select("_lead", "_pattern").distinct().withColumn(
+        "_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     )
-    lists = allowed.groupBy("filter_id").agg(
-        *[F.collect_set(F.when(F.col("dim") == dim, F.col("value"))).alias(f"{dim}_keys") for _, dim in DIMENSIONS]
+    hits = values.join(patterns, ["_lead", "_group"]).where(F.rlike("_value", F.col("_pattern"))).drop("_group")
+    in_dates = (F.col("start").isNull() | (F.col("_day") >= F.to_date("start"))) & (
+        F.col("end").isNull() | (F.col("_day") <= F.to_date("end"))
     )
-    keys = lists
-    for _, dim in DIMENSIONS:
-        keys = keys.withColumn(f"{dim}_key", F.explode(F.col(f"{dim}_keys"))).drop(f"{dim}_keys")
-    mask = F.lit(0)
-    for bit, (_, dim) in enumerate(DIMENSIONS):
-        mask = mask + F.when(F.col(f"{dim}_key") != WILDCARD, F.lit(1 << bit)).otherwise(F.lit(0))
-    keys = keys.withColumn("mask", mask.cast("int")).join(
-        specs.select("filter_id", "request_no", "start", "end"), "filter_id"
-    )
-    shared_work_dir(keys.sparkSession)
+    keys = specs.join(hits, ["_lead", "_pattern"]).drop("_pattern").join(days, ["_lead", "_value"]).where(in_dates)
+    shared_work_dir(spark)
     return keys.checkpoint()
 
 
-def _view_keys(df: DataFrame, used_masks: DataFrame) -> DataFrame:
-    """Each row once per mask in use, with the masked dimension keys."""
-    exploded = df.withColumn("mask", F.explode(F.array(*[F.lit(m) for m in range(1 << len(DIMENSIONS))])))
-    exploded = exploded.join(F.broadcast(used_masks), "mask", "left_semi")
-    for bit, (_, dim) in enumerate(DIMENSIONS):
-        exploded = exploded.withColumn(
-            f"{dim}_key",
-            F.when((F.col("mask").bitwiseAND(F.lit(1 << bit))) != 0, F.col(dim)).otherwise(F.lit(WILDCARD)),
-        )
-    return exploded
-
-
 def match_segments(
-    df: DataFrame,
-    specs: DataFrame,
-    in_range: Callable[[DataFrame], Column],
-    values: DataFrame | None = None,
+    df: DataFrame, specs: DataFrame, in_range: Column, time_col: str = "time"
 ) -> DataFrame:
     """Rows of ``df`` paired with every segment they belong to.
 
-    ``df`` needs ``country, continent, page_name``; ``in_range(joined)``
-    returns the date condition using the segment's ``start`` and ``end``.
-    ``values`` are the distinct dimension values (default: those of ``df``).
-    The result has ``df``'s columns plus ``filter_id`` and ``request_no``.
+    ``df`` needs ``country, continent, page_name`` and ``time_col``;
+    ``in_range`` is the date condition on the segment's ``start`` and
+    ``end``.  The result has ``df``'s columns plus ``filter_id``
+    and ``request_no``.
     """
-    keys = segment_keys(specs, values if values is not None else dimension_values(df))
-    used_masks = keys.select("mask").distinct()
-    viewed = _view_keys(df, used_masks)
-    key_cols = ["mask"] + [f"{dim}_key" for _, dim in DIMENSIONS]
-    joined = viewed.join(keys, key_cols)
-    return joined.where(in_range(joined)).drop(*key_cols, "start", "end")
+    patterns = [F.col(f"{dim}_pattern") for dim in LEADS]
+    lead = F.lit(len(LEADS))
+    for i in reversed(range(len(LEADS))):
+        lead = F.when(patterns[i].isNotNull(), i).otherwise(lead)
+    # Only patterns behind the leading one are left to test on joined rows.
+    led = specs.select(
+        "filter_id", "request_no", "start", "end", lead.alias("_lead"),
+        F.coalesce(*patterns, F.lit("")).alias("_pattern"),
+        *[F.when(lead < i, patterns[i]).alias(f"_{dim}_pattern") for i, dim in enumerate(LEADS)][1:],
+    )
+    keyed = _with_keys(df, time_col, led.select("_lead").distinct())
+    joined = keyed.join(segment_keys(keyed, led), KEY).where(in_range)
+    for dim in LEADS[1:]:
+        pattern = F.col(f"_{dim}_pattern")
+        joined = joined.where(pattern.isNull() | F.rlike(dim, pattern)).drop(pattern)
+    return joined.drop(*KEY, "start", "end")
 
 
-def time_in_range(time_col: str = "time") -> Callable[[DataFrame], Column]:
+def time_in_range(time_col: str = "time") -> Column:
     """Date condition for row-level matching: ``start <= time <= end``."""
+    t = F.col(time_col)
+    return (F.col("start").isNull() | (t >= F.col("start"))) & (F.col("end").isNull() | (t <= F.col("end")))
 
-    def cond(_df: DataFrame) -> Column:
-        t = F.col(time_col)
-        return (F.col("start").isNull() | (t >= F.col("start"))) & (F.col("end").isNull() | (t <= F.col("end")))
 
-    return cond
-
-
-def cell_in_range(hour_col: str = "hour", midnight_col: str = "at_midnight") -> Callable[[DataFrame], Column]:
+def cell_in_range(hour_col: str = "hour", midnight_col: str = "at_midnight") -> Column:
     """Date condition for hour cells that carry an exactly-midnight flag.
 
-    Bounds are midnights, so a cell is wholly inside or outside a bound,
-    except the end hour, where only views at exactly 00:00:00 count.
+    A start is a midnight and an end a midnight or a day's last microsecond, so
+    a cell is wholly inside or outside a bound, except an end at midnight,
+    where only views at exactly 00:00:00 count.
     """
-
-    def cond(_df: DataFrame) -> Column:
-        h = F.col(hour_col)
-        after_start = F.col("start").isNull() | (h >= F.col("start"))
-        before_end = F.col("end").isNull() | (h < F.col("end")) | ((h == F.col("end")) & F.col(midnight_col))
-        return after_start & before_end
-
-    return cond
+    h = F.col(hour_col)
+    after_start = F.col("start").isNull() | (h >= F.col("start"))
+    before_end = F.col("end").isNull() | (h < F.col("end")) | ((h == F.col("end")) & F.col(midnight_col))
+    return after_start & before_end

@@ -101,6 +101,7 @@ def ingest_lines(
     order: list | None = None,
     offset: str = "convert",
     ingest_batch: int | None = None,
+    fail_on_bad_line: bool = False,
 ) -> DataFrame:
     """Ingest a batch of raw lines (``file_name, line_no, line``); return the requests it adds.
 
@@ -108,12 +109,18 @@ def ingest_lines(
     request id are dropped; the first valid line per id wins (``order``,
     default file name then line number) and stored rows win over the batch.
     Page views are then refreshed over the batch's valid time range.
-    Running the same batch again adds nothing anywhere.
+    Running the same batch again adds nothing anywhere.  With
+    ``fail_on_bad_line`` a batch that holds a bad line raises ``ValueError``
+    and stores nothing.
     """
     spark = lines.sparkSession
     # Four writes read the parsed batch; parse it once and keep it until done.
     classified = classify_lines(lines, offset).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if fail_on_bad_line:
+            bad = classified.where(F.col("reason").isin(NOT_JSON, BAD_TIME)).select("file_name", "line_no", "reason").first()
+            if bad:
+                raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
         return _ingest_classified(spark, classified, store, geo, order, ingest_batch)
     finally:
         classified.unpersist()

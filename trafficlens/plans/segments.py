@@ -43,12 +43,12 @@ def view_cells(views: DataFrame) -> DataFrame:
 def matched_cells(views: DataFrame, specs: DataFrame) -> DataFrame:
     """Cells paired with the segments they belong to: cell columns plus ``filter_id, request_no``.
 
-    The cells are persisted (pattern resolution reads their distinct values
+    The cells are persisted (the segments' keys are found among their values
     and the join reads them again), and so is the result, which every report
     aggregates further.
     """
     cells = view_cells(views).persist(StorageLevel.MEMORY_AND_DISK)
-    return match_segments(cells, specs, cell_in_range()).persist(StorageLevel.MEMORY_AND_DISK)
+    return match_segments(cells, specs, cell_in_range(), "hour").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def segment_members(views: DataFrame, specs: DataFrame) -> DataFrame:
