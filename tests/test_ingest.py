@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trafficlens.operators.dedupe import first_requests
@@ -107,6 +108,12 @@ def test_refresh_includes_both_bounds(spark, scratch):
     assert refresh_page_views(spark, empty, geo(spark), dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 1, 11)).count() == 0
 
 
+def test_failing_on_a_bad_line_stores_nothing(spark, scratch):
+    with pytest.raises(ValueError, match="web00-week0.log, line"):
+        ingest_lines(lines_df(spark, FILES), scratch, geo(spark), fail_on_bad_line=True)
+    assert os.listdir(scratch) == []
+
+
 def test_read_log_folder_numbers_lines(spark, scratch):
     folder = os.path.join(scratch, "logs")
     os.makedirs(folder)

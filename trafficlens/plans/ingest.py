@@ -29,7 +29,7 @@ from trafficlens.operators.periods import assign_periods, find_openers
 from trafficlens.plans import inputs
 from trafficlens.plans.quality import ingest_batch_stats
 from trafficlens.session import new_run_dir
-from trafficlens.sources.store import append_unseen, read_stored
+from trafficlens.sources.store import append_rows, append_unseen, read_stored, unseen_rows
 
 QUARANTINE = T.StructType(
     [
@@ -85,13 +85,12 @@ def refresh_page_views(spark: SparkSession, store: str, geo: DataFrame, start, e
     partition filter plus a time filter.  An empty range appends nothing.
     """
     start_ts, end_ts = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
-    access = stored_access_log(spark, store)
-    in_range = access.where(
-        (F.col("date") >= F.to_date(start_ts)) & (F.col("date") <= F.to_date(end_ts))
-        & (F.col("time_iso8601") >= start_ts) & (F.col("time_iso8601") <= end_ts)
-    ).select(*schemas.ACCESS_LOG_COLUMNS)
-    views = derive_page_views(in_range, geo)
-    return append_unseen(views, table_path(store, "pages_log"), schemas.PAGES_LOG, "request_id", "time")
+    dates = F.col("date").between(F.to_date(start_ts), F.to_date(end_ts))
+    in_range = stored_access_log(spark, store).where(dates & F.col("time_iso8601").between(start_ts, end_ts))
+    # A view has its request's time, so a stored one lies in the same dates.
+    unseen = unseen_rows(in_range, stored_page_views(spark, store).where(dates), "request_id")
+    views = derive_page_views(unseen.select(*schemas.ACCESS_LOG_COLUMNS), geo)
+    return append_rows(views, table_path(store, "pages_log"), schemas.PAGES_LOG, "request_id", "time")
 
 
 def ingest_lines(
