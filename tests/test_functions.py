@@ -136,3 +136,18 @@ def test_lines_are_one_json_object_and_nothing_else(spark):
     assert reasons == [None] * 3 + ["not_json"] * 7 + ["bad_time"]
     plan = classify_lines(frame).filter("reason is null")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_odd_addresses_are_read_as_ipaddress_reads_them(spark):
+    texts = """0.0.0.0 255.255.255.255 256.1.1.1 01.2.3.4 1.2.3 1.2.3.4.5 :: ::: ::1 1:: :1 1: 1::2::3 1:2:3:4:5:6:7:8
+        1:2:3:4:5:6:7:: ::2:3:4:5:6:7:8 1:2:3:4::5:6:7:8 1:2:3:4:5:6:7:8:9 ::FFFF:102:304 ::1.2.3.4 1:2:3:4:5:6:1.2.3.4
+        1:2:3:4:5:6:7:1.2.3.4 1.2.3.4:: fe80::1%eth0 fe80::1% fe80::1/64 12345:: g:: ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff""".split()
+    frame = spark.createDataFrame([(t,) for t in [*texts, "", " 1.2.3.4", "1.2.3.4\n"]], "text string")
+    for row in with_ip_columns(frame, "text").collect():
+        try:
+            address = ipaddress.ip_address(row.text)
+        except ValueError:
+            assert row.ip_family is None, row
+            continue
+        address = getattr(address, "ipv4_mapped", None) or address
+        assert (row.ip_family, (row.ip_hi % 2**64 << 64) + row.ip_lo % 2**64) == (address.version, int(address)), row

@@ -6,18 +6,21 @@ halves ``hi`` and ``lo`` (IPv4 uses ``lo`` only).  IPv4-mapped IPv6 addresses
 A prefix key is the address shifted right so that only its first ``n`` bits
 remain; two addresses share a block of length ``n`` exactly when their keys
 of length ``n`` are equal, which turns prefix lookups into equi-joins.
-
-Parsing runs in an Arrow-batched helper over distinct values only; keys,
-joins and the longest-match choice are plain Spark expressions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+OCTET = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+DOTTED = rf"{OCTET}(\.{OCTET}){{3}}"
+# Up to eight groups of hex digits, one run of zero groups shortened to "::".
+GROUPS = "[0-9A-Fa-f]{1,4}(:[0-9A-Fa-f]{1,4})"
+COLONS = rf"^({GROUPS}{{7}}|({GROUPS}{{0,6}})?::({GROUPS}{{0,6}})?)\z"
+MAPPED = "0" * 20 + "ffff"
 
 
 def _shr(value: Column, bits: Column) -> Column:
@@ -34,64 +37,62 @@ def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")
 
 
-def _make_ip_parts():
-    """Build the Arrow-batched parser.
-
-    Defined inside a factory so the worker receives the function itself and
-    needs only the standard library and pandas, not this package.
-    """
-
-    def parse_many(texts: pd.Series) -> pd.DataFrame:
-        import ipaddress as ipa
-
-        import pandas as pdx
-
-        family, hi, lo = [], [], []
-        for text in texts:
-            f = h = low = None
-            if isinstance(text, str) and text and text.strip() == text:
-                try:
-                    addr = ipa.ip_address(text)
-                except ValueError:
-                    addr = None
-                if addr is not None:
-                    if addr.version == 6 and addr.ipv4_mapped is not None:
-                        addr = addr.ipv4_mapped
-                    value = int(addr)
-                    if addr.version == 4:
-                        f, h, low = 4, 0, value
-                    else:
-                        f = 6
-                        high_u = value >> 64
-                        low_u = value & 0xFFFFFFFFFFFFFFFF
-                        h = high_u - (1 << 64) if high_u >> 63 else high_u
-                        low = low_u - (1 << 64) if low_u >> 63 else low_u
-            family.append(f)
-            hi.append(h)
-            lo.append(low)
-        return pdx.DataFrame(
-            {
-                "family": pdx.array(family, dtype="Int32"),
-                "hi": pdx.array(hi, dtype="Int64"),
-                "lo": pdx.array(lo, dtype="Int64"),
-            }
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _dotted_value(text: Column) -> Column:
+    return F.aggregate(F.split(text, r"\."), _long(0), lambda total, octet: total * 256 + octet.try_cast("bigint"))
+
+
+def _hex_value(digits: Column) -> Column:
+    """Up to 16 hex digits as a signed 64-bit number."""
+    return F.conv(digits, 16, -10).try_cast("bigint")
+
+
+def _hex_groups(text: Column) -> Column:
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ":"))
+
+
+def _ipv6_digits(text: Column) -> Column:
+    """The 32 lower-case hex digits of an IPv6 address; null for other text."""
+    # A zone (fe80::1%eth0) is no part of the address; a dotted end stands for two groups.
+    bare = F.regexp_replace(text, r"%[^%/]+\z", "")
+    end = F.substring_index(bare, ":", -1)
+    end_digits = F.lpad(F.hex(_dotted_value(end)), 8, "0")
+    start = F.substring(bare, F.lit(1), F.length(bare) - F.length(end))
+    in_groups = F.when(
+        end.rlike(rf"^{DOTTED}\z"), F.concat(start, F.substring(end_digits, 1, 4), F.lit(":"), F.substring(end_digits, 5, 4))
+    ).otherwise(bare)
+
+    def digits(address: Column) -> Column:
+        before = _hex_groups(F.substring_index(address, "::", 1))
+        after = F.when(address.contains("::"), _hex_groups(F.substring_index(address, "::", -1))).otherwise(
+            F.array().cast("array<string>")
         )
+        zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(before) - F.size(after))
+        complete = (F.size(zeros) > 0) | ~address.contains("::")
+        groups = F.transform(F.concat(before, zeros, after), lambda group: F.lpad(group, 4, "0"))
+        return F.when(address.rlike(COLONS) & complete, F.lower(F.array_join(groups, "")))
+
+    return _let(in_groups, digits)
 
-    parts = T.StructType(
-        [
-            T.StructField("family", T.IntegerType()),
-            T.StructField("hi", T.LongType()),
-            T.StructField("lo", T.LongType()),
-        ]
-    )
-    return F.pandas_udf(parse_many, parts)
 
+def ip_parts(text: Column) -> Column:
+    """Struct ``family, hi, lo`` of address text; null if it is no address."""
 
-# Parse address text into ``family, hi, lo``.  Spark has no IP functions and
-# expanding IPv6 ``::`` forms with SQL expressions gives very large plans, so
-# this small helper applies the standard ``ipaddress`` rules.  Only distinct
-# addresses and the network table pass through it.
-ip_parts = _make_ip_parts()
+    def parts(family: int, hi: Column, lo: Column) -> Column:
+        return F.struct(F.lit(family).alias("family"), hi.alias("hi"), lo.alias("lo"))
+
+    def from_digits(digits: Column) -> Column:
+        return F.when(digits.startswith(MAPPED), parts(4, _long(0), _hex_value(F.substring(digits, 25, 8)))).when(
+            digits.isNotNull(), parts(6, _hex_value(F.substring(digits, 1, 16)), _hex_value(F.substring(digits, 17, 16)))
+        )
+
+    return F.when(text.rlike(rf"^{DOTTED}\z"), parts(4, _long(0), _dotted_value(text))).when(
+        text.contains(":"), _let(_ipv6_digits(text), from_digits)
+    )
 
 
 def with_ip_columns(df: DataFrame, text_col: str, prefix: str = "ip_") -> DataFrame:
