@@ -10,7 +10,6 @@ from trafficlens.operators.parse import NO_REQUEST_ID, invalid_lines, valid_requ
 from trafficlens.plans import inputs
 
 
-
 def arrival_order(files: DataFrame) -> DataFrame:
     """Files with ``position`` (by name) and ``arrival_rank`` (by arrival, then name).
 
@@ -34,10 +33,12 @@ def select_log_files(files: DataFrame) -> DataFrame:
 
 def duplicate_request_ids(classified: DataFrame) -> DataFrame:
     """Request ids on two or more valid lines: line count, distinct texts and the winning line."""
-    valid = valid_request_lines(classified).select(F.col("rec.request_id").alias("request_id"), "file_name", "line_no", "line")
+    # Digests tell texts apart, so no text is shuffled.
+    digest = F.unhex(F.sha2(F.col("line").cast("binary"), 256)).alias("digest")
+    valid = valid_request_lines(classified).select(F.col("rec.request_id").alias("request_id"), "file_name", "line_no", digest)
     grouped = valid.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.countDistinct(F.col("line").cast("binary")).alias("variants"),
+        F.countDistinct("digest").alias("variants"),
         F.min(F.struct("file_name", "line_no")).alias("first"),
     )
     return grouped.where(F.col("lines") >= 2).select(
