@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from trafficlens.llm import ngram_join
 from trafficlens.llm.ngram_join import join_documents, keep_one_of_each
 from trafficlens.llm.packing import pack_documents, packed_sequences
 from trafficlens.llm.substring_dedup import WINDOW, remove_repeats, summarize_repeats
@@ -58,6 +59,31 @@ def test_join(spark):
     assert join_documents(docs.limit(0)).count() == 0
 
 
+def test_common_passage_makes_no_large_meeting(spark, monkeypatch):
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, near, texts = prose(100), prose(20), []
+    for i in range(400):
+        words = prose(60) + passage + prose(60)
+        texts += [" ".join(words), " ".join([*words[:-1], "x"])] if i % 4 == 0 else [" ".join(words)]
+    # Mostly the passage: these meet under it, and some of them link.
+    texts += [" ".join(passage + near[: i % 20] + prose(10 + i % 30)) for i in range(100)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    expected = [*range(len(sets))]
+    for b in range(len(sets)):
+        for a in range(b):
+            if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+                old, new = sorted((expected[a], expected[b]), reverse=True)
+                expected = [new if e == old else e for e in expected]
+    for name, value in {"SAMPLED": 1, "COMMON": 50, "BAND": 40}.items():
+        monkeypatch.setattr(ngram_join, name, value)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"]) for r in join_documents(docs).collect()) == [*enumerate(expected)]
+    common = ngram_join.common_shingles(docs)
+    sketches = ngram_join.sketch_sets(docs, ngram_join._share_common(spark, common))
+    assert max(r["count"] for r in ngram_join.meetings(sketches, common).groupBy("hash").count().collect()) < 100
+
+
 def test_repeats(spark):
     rows = _corpus()
     first = {}
