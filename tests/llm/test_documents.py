@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from trafficlens.llm import ngram_join
+from trafficlens.llm import ngram_join, substring_dedup
 from trafficlens.llm.ngram_join import join_documents, keep_one_of_each
 from trafficlens.llm.packing import pack_documents, packed_sequences
 from trafficlens.llm.substring_dedup import WINDOW, remove_repeats, summarize_repeats
@@ -112,6 +112,24 @@ def test_repeats(spark):
     assert summarize_repeats(docs.limit(0)).count() == 0
 
 
+def test_passage_of_many_documents_is_not_indexed_at_once(spark, monkeypatch):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = prose(90)
+    texts = [" ".join(prose(30) + passage[i % 7 :] + prose(30)) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[8]), (None, texts[9])], "doc_id long, text string")
+    expected = sorted(map(str, summarize_repeats(docs).collect()))
+    search = substring_dedup._search_shard
+
+    def search_few(rows):
+        assert rows["anchor"].value_counts().max() <= 20
+        return search(rows)
+
+    monkeypatch.setattr(substring_dedup, "_search_shard", search_few)
+    monkeypatch.setattr(substring_dedup, "ANCHOR_PASSAGES", 20, raising=False)
+    assert sorted(map(str, summarize_repeats(docs).collect())) == expected
+
+
 def test_packing(spark):
     rows = _corpus()
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -7,13 +7,16 @@ to shards by anchor. Each shard puts its passages into an FM-index over words:
 the Burrows-Wheeler transform in a wavelet matrix of packed bits. Backward
 search runs all passages through the index, and where a match reaches the
 window's length, the smallest doc_id among the places of that match tells
-whether the window repeats an earlier document.
+whether the window repeats an earlier document. Under an anchor with very many
+passages, each window is dealt by its own hash instead, and the rows of equal
+windows are read in the order of their doc_ids, without an index.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,9 +32,12 @@ ANCHOR_WORDS = 10
 RUN = 64
 #: Passages that an index holds at least, if the shard has as many; anchors aren't spread over indexes.
 SHARD_PASSAGES = 4000
+#: Most passages with one anchor in an index.
+ANCHOR_PASSAGES = 20_000
 
 KEY = ["doc_id", "text_hash"]
 RUNS = "anchor long, doc_id long, text_hash long, start int, n int"
+RANGES = "doc_id long, text_hash long, first int, end int"
 
 
 class FMIndex:
@@ -154,49 +160,76 @@ def anchored_runs(docs: DataFrame) -> DataFrame:
 
 
 def shared_runs(runs: DataFrame) -> DataFrame:
-    """The runs whose anchor occurs under several doc_ids."""
+    """The runs whose anchor occurs under several doc_ids, and whether it has too many for an index."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, "anchor"):
             anchor, doc = rows["anchor"].to_numpy(), rows["doc_id"].to_numpy()
             first = np.flatnonzero(np.diff(anchor, prepend=anchor[0] ^ 1))
             several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-            yield rows[np.repeat(several, np.diff(first, append=len(doc)))]
+            counts = np.diff(first, append=len(doc))
+            yield rows.assign(many=np.repeat(counts > ANCHOR_PASSAGES, counts))[np.repeat(several, counts)]
 
-    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(keep, RUNS)
+    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(keep, f"{RUNS}, many boolean")
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
     """Per document with repeats: doc_id, text_hash and its ranges of repeated words (first, end), unmerged."""
     docs = _with_key(docs.select("doc_id", "text").filter("doc_id is not null"))
-    runs = shared_runs(anchored_runs(docs)).groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n")).alias("runs"))
+    runs = shared_runs(anchored_runs(docs)).groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "n", "many")).alias("runs"))
     passages = "anchor long, doc_id long, start int, n int, text_hash long, passage string"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for part in grouped(texts):
-                _, bounds, starts, ends, data = word_hashes(texts[part])
+                words, bounds, starts, ends, data = word_hashes(texts[part])
                 rows = []
                 for doc_id, text_hash, runs, first in zip(
                     batch["doc_id"].iloc[part], batch["text_hash"].iloc[part], batch["runs"].iloc[part], bounds[:-1], strict=True
                 ):
                     for run in runs:
                         a = first + run["start"]
+                        if run["many"]:
+                            windows = shingle_hashes(words[a : a + run["n"] + WINDOW - 1], WINDOW).astype(np.int64).tolist()
+                            rows += [(w, doc_id, run["start"] + i, 1, text_hash, None) for i, w in enumerate(windows)]
+                            continue
                         passage = data[starts[a] : ends[a + run["n"] + WINDOW - 2]].decode()
                         rows.append((run["anchor"], doc_id, run["start"], run["n"], text_hash, passage))
                 yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "n", "text_hash", "passage"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, "anchor", SHARD_PASSAGES):
-            yield _search_shard(rows)
+        last = None
+        for batch in batches:
+            single = batch["passage"].isna()
+            if single.any():
+                found, last = _later_windows(batch[single], last)
+                yield found
+            if not single.all():
+                for rows in whole_groups(chain([batch[~single]], batches), "anchor", SHARD_PASSAGES):
+                    yield _search_shard(rows)
 
     dealt = docs.join(runs, KEY).select(*KEY, "runs", "text").mapInPandas(cut, passages)
-    dealt = dealt.repartition("anchor").sortWithinPartitions("anchor")
-    ranges = dealt.mapInPandas(search, "doc_id long, text_hash long, first int, end int")
+    dealt = dealt.repartition("anchor").sortWithinPartitions(F.col("passage").isNotNull(), "anchor", "doc_id")
+    ranges = dealt.mapInPandas(search, RANGES)
     return ranges.groupBy(*KEY).agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
 
 
+def _later_windows(rows: pd.DataFrame, last: tuple[int, int] | None) -> tuple[pd.DataFrame, tuple[int, int]]:
+    """Ranges of single windows, sorted by hash and doc_id, that a smaller doc_id holds, too.
+
+    ``last`` is the last hash of the rows before and its smallest doc_id; those of these rows are returned.
+    """
+    window, doc = rows["anchor"].to_numpy(), rows["doc_id"].to_numpy()
+    first = np.flatnonzero(np.diff(window, prepend=window[0] ^ 1))
+    smallest = doc[first]
+    if last and last[0] == window[0]:
+        smallest[0] = last[1]
+    later = rows[np.repeat(smallest, np.diff(first, append=len(doc))) < doc]
+    found = pd.DataFrame({"doc_id": later["doc_id"], "text_hash": later["text_hash"], "first": later["start"], "end": later["start"] + WINDOW})
+    return found, (int(window[-1]), int(smallest[-1]))
+
+
 def _search_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Ranges of words in windows that a passage of a smaller doc_id holds, too."""
     number, texts = pd.factorize(rows["passage"])
