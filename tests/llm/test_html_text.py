@@ -19,6 +19,8 @@ PAGES = [
     ("<!-- never closed <p>text</p>", ""),
     ("<p>&lt;b&gt; &#x41;&nbsp;&amp;</p>", "<b> A &"),
     ("<main><h1>A</h1>one two<aside>no</aside></main><p>many other words outside the article</p>", "A\n\none two"),
+    ("<nav><ul>" + "<li>item" * 250 + "</ul></nav><article><p>one two</p></article>", "one two"),
+    ("<article>" + "<p>one two" * 250 + "</article><div>" + "other " * 2000 + "</div>", "\n\n".join(["one two"] * 250)),
     (
         '<header>Site name and slogan</header><div id="cookie-notice"><p>We use cookies, many of them</p></div>'
         '<div class="content"><h1>Head</h1><p>One two three.</p><div class="ad">buy it now</div><p>More '

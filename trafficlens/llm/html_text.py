@@ -67,6 +67,8 @@ class Page:
         #: (tag or "" for text, text, in an element that is no article text, in a marked article)
         self.tokens: list[tuple[str, str, bool, bool]] = []
         open_tags: list[tuple[str, bool, bool]] = []
+        #: How many of each are open, so that only closing tags that end an element search for it.
+        depth: Counter = Counter()
         aside = marked = False
         for match in _TOKEN.finditer(source):
             text, tag = match["text"], (match["tag"] or "").lower()
@@ -77,16 +79,15 @@ class Page:
                 self.tokens.append((tag, "", inside, marked))
                 if tag not in VOID and (tag in BLOCKS or match["attrs"]):
                     open_tags.append((tag, aside, marked))
+                    depth[tag] += 1
                     aside, marked = inside, marked or tag in ARTICLE_TAGS
             elif tag:
-                for i in range(len(open_tags) - 1, max(-1, len(open_tags) - 200), -1):
-                    if open_tags[i][0] == tag:
-                        self.tokens.append((tag, "", aside, open_tags[i][2]))
-                        _, aside, marked = open_tags[i]
-                        del open_tags[i:]
-                        break
-                else:
-                    self.tokens.append((tag, "", aside, marked))
+                inside, ended = aside, not depth[tag]
+                while not ended:
+                    last, aside, marked = open_tags.pop()
+                    depth[last] -= 1
+                    ended = last == tag
+                self.tokens.append((tag, "", inside, marked))
 
     @staticmethod
     def _starts_aside(tag: str, attrs: str, marked: bool) -> bool:
