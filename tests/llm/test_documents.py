@@ -80,8 +80,21 @@ def test_common_passage_makes_no_large_meeting(spark, monkeypatch):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     assert sorted((r["doc_id"], r["component_id"]) for r in join_documents(docs).collect()) == [*enumerate(expected)]
     common = ngram_join.common_shingles(docs)
-    sketches = ngram_join.sketch_sets(docs, ngram_join._share_common(spark, common))
-    assert max(r["count"] for r in ngram_join.meetings(sketches, common).groupBy("hash").count().collect()) < 100
+    sketches = ngram_join.sketch_sets(docs, spark.sparkContext.broadcast(common))
+    assert max(r["count"] for r in ngram_join.meetings(sketches).groupBy("hash").count().collect()) < 100
+
+
+def test_long_texts(spark, monkeypatch):
+    """Texts around the sizes at which bitmaps become longer, with near copies of 3 in 4 shingles, more or less."""
+    rng = random.Random(9)
+    texts = []
+    for n in (690, 704, 900, 1400, 1410, 2900):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+        texts += [" ".join(words), " ".join(words[: n * 76 // 100]), " ".join(words[n * 26 // 100 :]), " ".join(words[: n // 2])]
+    expected = [i - i % 4 + (i % 4 if i % 4 > 1 else 0) for i in range(len(texts))]
+    monkeypatch.setattr(ngram_join, "BAND", 4)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert sorted((r["doc_id"], r["component_id"]) for r in join_documents(docs).collect()) == [*enumerate(expected)]
 
 
 def test_repeats(spark):
