@@ -17,6 +17,8 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.rows import unwrap_rows, wrap_rows
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -227,8 +229,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: Sequence[Secr
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     done = F.aggregate("secret_spans", begin, step)
     whole = F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
-    text = F.when(F.size("secret_spans") > 0, whole).otherwise(F.col("text")).alias("text")
-    return _with_spans(docs, rules).select(*(text if c == "text" else F.col(c) for c in docs.columns))
+    text = F.when(F.size("secret_spans") > 0, whole).otherwise(F.col("text"))
+    return unwrap_rows(_with_spans(wrap_rows(docs), rules), docs.columns, text)
 
 
 def scan_secrets_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.llm.rows import unwrap_rows, wrap_rows
 from trafficlens.llm.words import grouped, shingle_hashes, whole_groups, word_hashes
 
 WINDOW = 50
@@ -314,10 +315,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(b"".join(pieces).rstrip().decode())
         return pd.Series(out)
 
-    found = _join_ranges(docs)
+    found = _join_ranges(wrap_rows(docs))
     text = F.when(F.col("repeated_ranges").isNotNull(), cut_out("text", "repeated_ranges")).otherwise(F.col("text"))
     changed = found.withColumn("text", text).filter("repeated_ranges is null or text != ''")
-    return changed.select(*(F.col(c) for c in docs.columns))
+    return unwrap_rows(changed, docs.columns)
 
 
 def summarize_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
