@@ -28,6 +28,9 @@ def test_parse_log_time_forms(spark):
         "yesterday",
         "",
         None,
+        "2024-0101T10:17",
+        "2024-01-01T1017",
+        "20240101T10:17:00Z",
     ]
     got = one_col(spark, values, parse_log_time)
     assert got[:5] == [
@@ -37,7 +40,7 @@ def test_parse_log_time_forms(spark):
         dt.datetime(2024, 1, 1, 10),
         dt.datetime(2024, 1, 5, 10, 17),
     ]
-    assert got[5:] == [None] * 6
+    assert got[5:] == [None] * 9
     dropped = one_col(spark, ["2024-01-01T10:00:00+02:00"], lambda c: parse_log_time(c, "drop"))
     assert dropped == [dt.datetime(2024, 1, 1, 10)]
 
@@ -151,3 +154,12 @@ def test_odd_addresses_are_read_as_ipaddress_reads_them(spark):
             continue
         address = getattr(address, "ipv4_mapped", None) or address
         assert (row.ip_family, (row.ip_hi % 2**64 << 64) + row.ip_lo % 2**64) == (address.version, int(address)), row
+
+
+def test_lines_with_more_than_one_object_are_bad(spark):
+    """Lines made up for the test."""
+    good = '{"request_id":"r","time_iso8601":"2024-01-01T10:00:00Z"}'
+    lines = [good, f" {good} ", f'{good},"x":1', f"{good},{good}", f"{good}]", f'{good},"complete":true}}', f"{good}}}", f"[{good}]",
+             f"{good}],[{good}", '"text"', "1", "null", "", None, "{}", good[:-1], f"{good} x"]
+    reasons = [r.reason for r in classify_lines(spark.createDataFrame([(x,) for x in lines], "line string")).collect()]
+    assert reasons == [None, None, *["not_json"] * 12, "bad_time", "not_json", "not_json"]

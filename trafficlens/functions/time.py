@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time, extended (2024-01-01T10:17:00+02:00) or basic
-# (20240101T101700Z) form, optional fraction, offset Z / +hh:mm / +hhmm / +hh
-# or none (meaning UTC).
+# ISO-8601 date-time, all extended (2024-01-01T10:17:00+02:00) or all basic
+# (20240101T101700Z), optional fraction, offset Z / +hh:mm / +hhmm / +hh or
+# none (meaning UTC).
 ISO_DATE_TIME = (
-    r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?\z"
+    r"^(?:\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:[.,]\d{1,9})?)?|\d{8}T\d{4}(?:\d{2}(?:[.,]\d{1,9})?)?)"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
 
 WEEKDAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ def first_per_key(df: DataFrame, key: str, order: list[Column | str], payload: s
     return ranked.where(F.col("_rn") == 1).select(payload)
 
 
-def first_requests(valid_lines: DataFrame, order: list[Column | str] | None = None) -> DataFrame:
-    """The access log: first valid line per ``request_id`` (default order: file name, line)."""
+def first_requests(
+    valid_lines: DataFrame, order: list[Column | str] | None = None, more_fields: Sequence[str] = ()
+) -> DataFrame:
+    """The access log: first valid line per ``request_id`` (default order: file name, line).
+
+    ``more_fields`` names further fields of the lines to keep.
+    """
     order = order or ["file_name", "line_no"]
     keyed = valid_lines.withColumn("_rid", F.col("rec.request_id"))
     first = first_per_key(keyed, "_rid", order)
-    return first.select(*[F.col(f"rec.{n}").alias(n) for n in schemas.ACCESS_LOG_COLUMNS])
+    return first.select(*[F.col(f"rec.{n}").alias(n) for n in [*schemas.ACCESS_LOG_COLUMNS, *more_fields]])

@@ -14,9 +14,11 @@ bare) and then cast; a value that does not cast, or a missing key, is null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from trafficlens import schemas
 from trafficlens.functions.time import parse_log_time
@@ -26,25 +28,31 @@ BAD_TIME = "bad_time"
 NO_REQUEST_ID = "no_request_id"
 
 
-def _wrapped_object(line: Column) -> Column:
-    """The request fields of a JSON object as ``line``, and ``complete`` if nothing else is on the line.
+def _digest(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
+def _parsed_pair(line: Column, schema: StructType) -> Column:
+    """``line`` as the first of two items of a JSON array; the second one holds a hash of the line.
 
-    The line is parsed as a member of another object: that fails if anything
-    but white space follows it.
+    There are exactly these two if the line is one JSON object and nothing
+    else: no text on a line can stand for its own hash.
     """
-    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"complete":true}'))
-    schema = StructType([StructField("line", schemas.RAW_JSON), StructField("complete", BooleanType())])
-    return F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    pair = F.concat(F.lit("["), line, F.lit(',{"request_id":"'), _digest(line), F.lit('"}]'))
+    return F.from_json(pair, ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
-def classify_lines(lines: DataFrame, offset: str = "convert") -> DataFrame:
+def classify_lines(lines: DataFrame, offset: str = "convert", more_fields: Sequence[str] = ()) -> DataFrame:
     """Add ``reason`` (null for a good line) and ``rec``, the typed request.
 
-    Input columns other than ``line`` pass through unchanged.
+    Input columns other than ``line`` pass through unchanged. ``more_fields``
+    names further keys to keep, as text.
     """
+    schema = StructType([*schemas.RAW_JSON.fields, *(StructField(name, StringType()) for name in more_fields)])
     # The generator keeps later filters from repeating the parser for each field they test.
-    parsed = lines.select("*", F.explode(F.array(_wrapped_object(F.col("line")))).alias("_parsed"))
-    parsed = parsed.withColumn("_raw", F.when(F.col("_parsed.complete"), F.col("_parsed.line"))).drop("_parsed")
+    parsed = lines.select("*", F.explode(F.array(_parsed_pair(F.col("line"), schema))).alias("_pair"))
+    alone = (F.size("_pair") == 2) & (F.get("_pair", F.lit(1))["request_id"] == _digest(F.col("line")))
+    parsed = parsed.withColumn("_raw", F.when(alone, F.get("_pair", F.lit(0)))).drop("_pair")
     typed = []
     for name, dtype in schemas.ACCESS_LOG_FIELDS:
         field = F.col("_raw")[name]
@@ -54,7 +62,7 @@ def classify_lines(lines: DataFrame, offset: str = "convert") -> DataFrame:
             typed.append(field.alias(name))
         else:
             typed.append(field.try_cast(dtype).alias(name))
-    parsed = parsed.withColumn("rec", F.struct(*typed))
+    parsed = parsed.withColumn("rec", F.struct(*typed, *(F.col("_raw")[name].alias(name) for name in more_fields)))
     reason = (
         F.when(F.col("_raw").isNull(), F.lit(NOT_JSON))
         .when(F.col("rec.time_iso8601").isNull(), F.lit(BAD_TIME))

@@ -6,7 +6,10 @@ first line per request id by file name and line number) so that each query
 below can be compared with the Spark job of the same name.
 """
 
-ISO_PATTERN = r"^\d{4}-?\d{2}-?\d{2}T\d{2}:?\d{2}(:?\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_PATTERN = (
+    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?|\d{8}T\d{4}(\d{2}([.,]\d{1,9})?)?)"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+)
 
 ACCESS_LOG = rf"""
 WITH lines AS (
