@@ -28,7 +28,7 @@ from trafficlens.operators.parse import BAD_TIME, NOT_JSON, classify_lines, vali
 from trafficlens.operators.periods import assign_periods, find_openers
 from trafficlens.plans import inputs
 from trafficlens.plans.quality import ingest_batch_stats
-from trafficlens.session import new_run_dir
+from trafficlens.session import new_run_dir, shared_work_dir
 from trafficlens.sources.store import append_rows, append_unseen, read_stored, unseen_rows
 
 QUARANTINE = T.StructType(
@@ -61,6 +61,11 @@ def table_path(store: str, name: str) -> str:
 STORED_ACCESS_LOG = T.StructType([*schemas.ACCESS_LOG.fields, T.StructField("ingest_batch", T.LongType())])
 
 
+# Loads of whole files also record which file a request came from.
+SOURCE_FILE = "source_file"
+WITH_SOURCE_FILE = T.StructType([*STORED_ACCESS_LOG.fields, T.StructField(SOURCE_FILE, T.StringType())])
+
+
 def stored_access_log(spark: SparkSession, store: str) -> DataFrame:
     """The stored access log with ``date`` and ``ingest_batch`` columns."""
     return read_stored(spark, table_path(store, "access_log"), STORED_ACCESS_LOG)
@@ -120,14 +125,16 @@ def ingest_lines(
             bad = classified.where(F.col("reason").isin(NOT_JSON, BAD_TIME)).select("file_name", "line_no", "reason").first()
             if bad:
                 raise ValueError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-        return _ingest_classified(spark, classified, store, geo, order, ingest_batch)
+        return ingest_classified( classified, store, geo, order, ingest_batch)
     finally:
         classified.unpersist()
 
 
-def _ingest_classified(
-    spark: SparkSession, classified: DataFrame, store: str, geo: DataFrame, order: list | None, ingest_batch: int | None
+def ingest_classified(
+    classified: DataFrame, store: str, geo: DataFrame, order: list | None = None, ingest_batch: int | None = None
 ) -> DataFrame:
+    """Like :func:`ingest_lines`, for lines that are parsed already. They are read several times."""
+    spark = classified.sparkSession
     bad = classified.where(F.col("reason").isin(NOT_JSON, BAD_TIME)).select(
         "file_name", "line_no", "reason", "line", F.localtimestamp().alias("quarantined_at")
     )
@@ -150,6 +157,38 @@ def _ingest_classified(
     return added.select(*schemas.ACCESS_LOG_COLUMNS)
 
 
+def load_whole_files(lines: DataFrame, store: str) -> DataFrame:
+    """Load only the files without a bad line; return one row per file with what became of it.
+
+    A file with a line that isn't a JSON object with a valid time is rejected as
+    a whole: nothing of it is stored, and the report names its first bad line.
+    Lines without a request id are dropped, but don't reject their file. Among
+    the accepted files the first line per request id wins.
+
+    The stored requests name their file, so ``new_requests`` is counted from
+    the store. A load that was interrupted can be repeated: it adds what is
+    missing, and its report is the same.
+    """
+    shared_work_dir(lines.sparkSession)
+    classified = classify_lines(lines)
+    bad_line = F.when(F.col("reason").isin(NOT_JSON, BAD_TIME), F.struct("line_no", "reason"))
+    files = classified.groupBy("file_name").agg(F.min(bad_line).alias("bad")).checkpoint()
+    accepted = classified.join(files.where("bad IS NULL").select("file_name"), "file_name", "left_semi")
+    named = valid_request_lines(accepted).withColumn("rec", F.col("rec").withField(SOURCE_FILE, F.col("file_name")))
+    batch = first_requests(named, more_fields=[SOURCE_FILE]).withColumn("ingest_batch", F.lit(None).cast("long"))
+    path = table_path(store, "access_log")
+    append_unseen(batch, path, WITH_SOURCE_FILE, "request_id", "time_iso8601")
+    stored = read_stored(lines.sparkSession, path, WITH_SOURCE_FILE)
+    added = stored.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count("*").alias("n"))
+    return files.join(added, "file_name", "left").select(
+        "file_name",
+        F.col("bad").isNull().alias("accepted"),
+        F.col("bad.line_no").alias("first_bad_line_no"),
+        F.col("bad.reason").alias("reason"),
+        F.coalesce("n", F.lit(0)).alias("new_requests"),
+    )
+
+
 def rebuild_dataset(lines: DataFrame, new_store: str, geo: DataFrame) -> DataFrame:
     """Recompute both tables from all raw lines into ``new_store``; return its page views.
 
@@ -194,6 +233,11 @@ def ingest_access_log_job(spark: SparkSession, folder: str, store: str | None =
     return stored_access_log(spark, store).select(*schemas.ACCESS_LOG_COLUMNS)
 
 
+def load_files_all_or_nothing_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Load every ``.log`` file that has no bad line into a store, and report on all of them."""
+    return load_whole_files(inputs.log_lines(spark, folder), store or new_run_dir(spark, "store"))
+
+
 def rebuild_dataset_job(spark: SparkSession, folder: str, new_store: str | None = None) -> DataFrame:
     """Rebuild access log and page views from all ``.log`` lines into a new store."""
     new_store = new_store or new_run_dir(spark, "rebuild")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.time import format_slot_label, iso_weekday, six_hour_start, time_of_day_slot
+from trafficlens.operators.pageviews import page_view_fields
 from trafficlens.operators.series import (
     fill_slots,
     fill_time_gaps,
@@ -249,6 +250,59 @@ def approx_frequent_pages(views: DataFrame, min_share: float = 0.01) -> DataFram
     return shared.where(F.col("share_estimate") >= min_share).select("page_name", "share_estimate")
 
 
+def traffic_anomalies(views: DataFrame, weeks: int = 4) -> DataFrame:
+    """Views of every day, and whether they are few or many for that weekday.
+
+    ``expected`` is the median of the same weekday in the ``weeks`` before, days
+    without views included. Less than half of it is ``low``, more than twice
+    is ``high``; without earlier weeks the kind is ``unknown``.
+    """
+    counts = views.groupBy(F.to_date("time").alias("day_date")).agg(_count("n"))
+    days = counts.agg(F.explode(F.sequence(F.min("day_date"), F.max("day_date"))).alias("day_date"))
+    # One row for each day, whatever the traffic.
+    in_order = Window.orderBy("day_date")
+    series = days.join(counts, "day_date", "left").select("day_date", F.coalesce("n", F.lit(0)).alias("views"))
+    earlier = F.array_sort(F.array_compact(F.array(*(F.lag("views", 7 * week).over(in_order) for week in range(1, weeks + 1)))))
+    series = series.withColumn("earlier", earlier)
+    size = F.size("earlier")
+    middle = (F.get("earlier", F.floor((size - 1) / 2).cast("int")) + F.get("earlier", F.floor(size / 2).cast("int"))) / 2
+    series = series.withColumn("expected", F.when(size > 0, middle).cast("double"))
+    kind = (
+        F.when(F.col("expected").isNull(), "unknown")
+        .when(F.col("views") * 2 < F.col("expected"), "low")
+        .when(F.col("views") > F.col("expected") * 2, "high")
+        .otherwise("normal")
+    )
+    return series.select("day_date", "views", "expected", kind.alias("kind"))
+
+
+def response_times(views: DataFrame) -> DataFrame:
+    """Per page: median, 95th and 99th percentile of the response time, and bytes sent.
+
+    ``views`` has ``page_name``, ``request_time`` (seconds, may be null) and
+    ``body_bytes_sent``. A percentile is the smallest time that at least so many
+    percent of the page's timed views do not exceed. Equal times are counted
+    first, so what is put in order is the times that occur, not the views.
+    """
+    counts = views.groupBy("page_name", "request_time").agg(_count("n"), F.sum("body_bytes_sent").alias("bytes"))
+    of_page = Window.partitionBy("page_name")
+    timed = F.when(F.col("request_time").isNotNull(), F.col("n"))
+    up_to = F.sum(timed).over(of_page.orderBy("request_time").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = counts.withColumn("up_to", up_to).withColumn("timed", F.sum(timed).over(of_page))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("up_to") * 100 >= F.col("timed") * p, F.col("request_time")))
+
+    return ordered.groupBy("page_name").agg(
+        F.sum("n").alias("views"),
+        F.coalesce(F.max("timed"), F.lit(0)).alias("timed_views"),
+        percentile(50).alias("median"),
+        percentile(95).alias("p95"),
+        percentile(99).alias("p99"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+    )
+
+
 # Jobs over the input folder ------------------------------------------------
 
 
@@ -285,6 +339,16 @@ approx_distinct_addresses_by_day_job = _over_page_views(approx_distinct_addresse
 approx_frequent_pages_job = _over_page_views(approx_frequent_pages)
 
 
+def traffic_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with far fewer or far more page views than usual for their weekday."""
+    return traffic_anomalies(page_view_fields(inputs.access_log(spark, folder)))
+
+
+def page_response_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow and heavy pages: percentiles of the response time, and bytes sent."""
+    return response_times(page_view_fields(inputs.access_log(spark, folder), ["request_time", "body_bytes_sent"]))
+
+
 def page_views_job(spark: SparkSession, folder: str) -> DataFrame:
     """The page-view table derived from the tables in ``folder``."""
     return inputs.page_views(spark, folder)

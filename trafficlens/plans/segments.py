@@ -23,6 +23,7 @@ from trafficlens.operators.segments import (
     validate_filters,
 )
 from trafficlens.operators.series import fill_slots, fill_time_gaps, gaussian_smooth
+from trafficlens.operators.sessions import has_visitor
 from trafficlens.plans import inputs
 from trafficlens.plans.pages import IGNORED_PAGES, rolling_week_mean
 
@@ -211,6 +212,16 @@ def approx_segment_visitors(views: DataFrame, specs: DataFrame, rsd: float = 0.0
     )
 
 
+def weekly_retention(views: DataFrame, specs: DataFrame) -> DataFrame:
+    """Visitors per segment and week (from Monday), and how many of them the segment sees again in the week after."""
+    members = match_segments(views.where(has_visitor(F.col("addr"))), specs, time_in_range("time"))
+    seen = members.select("filter_id", "addr", F.to_date(F.date_trunc("week", "time")).alias("week_start")).distinct()
+    next_seen = F.lead("week_start").over(Window.partitionBy("filter_id", "addr").orderBy("week_start"))
+    weeks = seen.withColumn("returns", next_seen == F.date_add("week_start", 7)).groupBy("filter_id", "week_start").agg(
+        F.count("*").alias("visitors"), F.count_if("returns").alias("returned"))
+    return weeks.select("filter_id", "week_start", "visitors", "returned", (F.col("returned") / F.col("visitors")).alias("retention"))
+
+
 def compare_segments(views: DataFrame, specs: DataFrame) -> dict[str, DataFrame]:
     """All reports of the dashboard for the given segments.
 
@@ -330,6 +341,11 @@ def approx_segment_visitors_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_segment_visitors(inputs.page_views(spark, folder), _specs(spark, folder))
 
 
+def segment_weekly_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each saved segment's visitors that come back in the following week."""
+    return weekly_retention(inputs.page_views(spark, folder), _specs(spark, folder))
+
+
 def compare_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved request's hit counts and six reports, in long form."""
     views = inputs.page_views(spark, folder)

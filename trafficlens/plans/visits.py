@@ -26,9 +26,8 @@ def crawler_views_by_page(views: DataFrame) -> DataFrame:
     """Per page of ``views`` (page_name, is_crawler): all views, those by crawlers, and the share of all readers' views."""
     pages = views.groupBy("page_name").agg(F.count("*").alias("views"), F.count_if("is_crawler").alias("crawler_views"))
     readers = F.col("views") - F.col("crawler_views")
-    total = pages.agg(F.sum(readers).alias("total"))
-    return pages.join(F.broadcast(total)).select(
-        "page_name", "views", "crawler_views", F.try_divide(readers, F.col("total")).alias("reader_share"))
+    total = pages.select(F.sum(readers)).scalar()
+    return pages.select("page_name", "views", "crawler_views", F.try_divide(readers, total).alias("reader_share"))
 
 
 # Jobs over the input folder ------------------------------------------------
