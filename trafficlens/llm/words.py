@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 #: Texts are hashed in groups of about this many bytes.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
