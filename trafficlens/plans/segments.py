@@ -213,8 +213,15 @@ def approx_segment_visitors(views: DataFrame, specs: DataFrame, rsd: float = 0.0
 
 
 def weekly_retention(views: DataFrame, specs: DataFrame) -> DataFrame:
-    """Visitors per segment and week (from Monday), and how many of them the segment sees again in the week after."""
-    members = match_segments(views.where(has_visitor(F.col("addr"))), specs, time_in_range("time"))
+    """Visitors per segment and week (from Monday), and how many of them the segment sees again in the week after.
+
+    A visitor's views of one page and day count once. Of their time only the
+    day matters, and whether it is midnight, when an end date still counts.
+    """
+    day = F.date_trunc("day", "time").cast("timestamp_ntz")
+    time = F.when(F.col("time") == day, day).otherwise(F.timestamp_add("HOUR", F.lit(1), day)).alias("time")
+    visits = views.where(has_visitor(F.col("addr"))).select("addr", "country", "continent", "page_name", time).distinct()
+    members = match_segments(visits, specs, time_in_range("time"))
     seen = members.select("filter_id", "addr", F.to_date(F.date_trunc("week", "time")).alias("week_start")).distinct()
     next_seen = F.lead("week_start").over(Window.partitionBy("filter_id", "addr").orderBy("week_start"))
     weeks = seen.withColumn("returns", next_seen == F.date_add("week_start", 7)).groupBy("filter_id", "week_start").agg(
