@@ -159,6 +159,6 @@ def test_packing(spark):
         assert [r["bin_start"] for r in held] == [sum(x["n_chars"] for x in held[:i]) for i in range(len(held))]
         known = [sources[r["doc_id"]] for r in held if r["doc_id"] in sources]
         assert len(known) == len(set(known))
-    texts = {r["bin_id"]: r["text"] for r in packed_sequences(docs.filter("doc_id != 3"), capacity=1000).collect()}
-    assert sum(map(len, texts.values())) == sum(len(r[1] or "") for r in rows if r[0] not in (None, 3))
+    texts = {r["bin_id"]: r["text"] for r in packed_sequences(docs, capacity=1000).collect()}
+    assert sum(map(len, texts.values())) == sum(len(r[1] or "") for r in rows)
     assert pack_documents(docs.limit(0)).count() == 0

@@ -86,10 +86,11 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The sequences themselves: bin_id, text and the doc_ids of the pieces, in order."""
     placed = pack_documents(docs, capacity).withColumnRenamed("doc_id", "id")
-    docs = docs.select("doc_id", "text")
+    # Repeated rows have a place each, so their text is needed once.
+    docs = docs.select("doc_id", "text").distinct()
     same = docs["doc_id"].eqNullSafe(placed["id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == placed["text_hash"])
     piece = F.substring(F.coalesce(docs["text"], F.lit("")), placed["start"].cast("int") + 1, placed["n_chars"].cast("int"))
-    found = docs.join(placed.distinct(), same).select("bin_id", F.struct("bin_start", "n_chars", "id", piece.alias("text")).alias("piece"))
+    found = docs.join(placed, same).select("bin_id", F.struct("bin_start", "n_chars", "id", piece.alias("text")).alias("piece"))
     inside = F.array_sort(F.collect_list("piece"))
     return found.groupBy("bin_id").agg(inside.alias("pieces")).select(
         "bin_id", F.array_join("pieces.text", "").alias("text"), F.col("pieces.id").alias("doc_ids"))
