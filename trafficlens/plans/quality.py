@@ -83,8 +83,7 @@ def late_lines_by_file(classified: DataFrame, files: DataFrame) -> DataFrame:
     listing = files.where(F.col("file_name").endswith(".log")).select("file_name", "modified_at")
     earlier = Window.orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
     ordered = listing.join(latest, "file_name", "left").withColumn("max_before", F.max("_max").over(earlier))
-    # One row per file: small enough to broadcast to the line scan.
-    bounds = F.broadcast(ordered.select("file_name", "max_before"))
+    bounds = ordered.select("file_name", "max_before")
     late = valid.join(bounds, "file_name").where(F.col("time") < F.col("max_before"))
     per_file = late.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("late_lines"),

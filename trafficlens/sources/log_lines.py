@@ -57,7 +57,7 @@ def number_lines(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(in_file), F.lit(0)))
-    return raw.join(F.broadcast(splits.drop("n")), ["file_name", "block_start"]).select(
+    return raw.join(splits.drop("n"), ["file_name", "block_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("before") + 1).cast("bigint").alias("line_no"),
         "line",
