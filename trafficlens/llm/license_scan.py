@@ -1,7 +1,8 @@
 """License scans by an exact set-similarity join of text blocks with license notices.
 
-A block is a line of a text. It matches a notice if it holds at least a given
-share of the notice's distinct words. Words are ordered by their frequency in
+A block is a run of words, twice as long as the longest notice; blocks overlap by
+half, so a notice lies whole in one of them however its lines are wrapped. A
+block matches a notice if it holds at least a given share of its distinct words. Words are ordered by their frequency in
 the whole corpus, rarest first: a block that matches must hold one of the first
 few words of the notice (prefix filter), enough words at all (length filter)
 and enough of them behind the first shared one (positional filter). What
@@ -55,11 +56,19 @@ def _held(text: Column, words: list[str]) -> Column:
     return F.array_intersect(F.split(text, GAP + "+"), F.array(*map(F.lit, words)))
 
 
-def notice_blocks(texts: DataFrame, words: list[str], prefixes: list[str]) -> DataFrame:
-    """Lines with any of ``prefixes``: their text's key and the distinct ones of ``words`` they hold."""
-    lines = texts.select(*KEY, F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    lines = lines.filter(reduce(Column.__or__, map(F.col("line").contains, prefixes)))
-    return lines.select(*KEY, _held(F.col("line"), words).alias("held")).filter(F.size("held") > 0)
+def notice_blocks(texts: DataFrame, words: list[str], prefixes: list[str], length: int) -> DataFrame:
+    """Blocks with any of ``prefixes``: their text's key and the distinct ones of ``words`` they hold.
+
+    Any ``length`` consecutive words of a text lie in one of its blocks.
+    """
+    listed = lambda found: F.array(*map(F.lit, found))
+    lowered = texts.select(*KEY, F.lower("text").alias("lowered"))
+    lowered = lowered.filter(reduce(Column.__or__, map(F.col("lowered").contains, prefixes)))
+    split = lowered.select(*KEY, F.split("lowered", GAP + "+").alias("all"))
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(length))
+    blocks = split.select(*KEY, F.explode(F.transform(starts, lambda at: F.slice("all", at, 2 * length))).alias("block"))
+    blocks = blocks.filter(F.arrays_overlap("block", listed(prefixes)))
+    return blocks.select(*KEY, F.array_intersect("block", listed(words)).alias("held"))
 
 
 def matching_notices(texts: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
@@ -80,7 +89,8 @@ def matching_notices(texts: DataFrame, notices=NOTICES, containment: float = CON
     index = texts.sparkSession.createDataFrame(
         prefixes, "word int, notice int, label string, ranks array<int>, place int, need int")
 
-    blocks = notice_blocks(texts, words, sorted({order[p[0]] for p in prefixes}))
+    longest = max(len(sentence.split()) for _, sentence in notices)
+    blocks = notice_blocks(texts, words, sorted({order[p[0]] for p in prefixes}), longest)
     ranked = blocks.select(*KEY, F.array_sort(F.transform("held", lambda w: F.element_at(rank, w))).alias("held"))
     shared = ranked.select("*", F.posexplode("held").alias("at", "word")).join(F.broadcast(index), "word")
     length_filter = F.size("held") >= F.col("need")
@@ -106,12 +116,13 @@ def scan_licenses(docs: DataFrame, notices=NOTICES, containment: float = CONTAIN
 
     Null and empty texts have no words and no labels. Rows are kept one to one,
     repeated rows and null doc_ids included. ``score`` is 1 with a phrase, else
-    the largest share of a notice that a line holds, 0 without a match.
+    the largest share of a notice that a block holds, 0 without a match.
     """
     texts = _texts(docs.select("doc_id", "text"))
-    count = lambda text: F.size(F.array_remove(F.split(text, GAP + "+"), ""))
+    # Without ANSI mode, the size of null is -1.
+    count = lambda text: F.when(text.isNotNull(), F.size(F.array_remove(F.split(text, GAP + "+"), "")))
     split = texts.withColumn("lowered", F.lower("text")).select(
-        *KEY, count("text").alias("n_words"), *(_between(phrase).alias(label) for label, phrase in PHRASES.items()))
+        *KEY, count(F.col("text")).alias("n_words"), *(_between(phrase).alias(label) for label, phrase in PHRASES.items()))
     after = lambda label: count(F.element_at(F.col(f"`{label}`"), -1)) + len(PHRASES[label].split())
     places = {label: F.coalesce(F.size(F.col(f"`{label}`")) - 1, F.lit(0)) for label in PHRASES}
     places = {label: F.greatest(n, F.lit(0)) for label, n in places.items()}
