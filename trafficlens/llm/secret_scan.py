@@ -59,6 +59,10 @@ RULES = (
 #: Sets of strings that a part of a pattern can match are followed up to this size.
 MOST_STRINGS = 32
 
+#: Matches of a text are dealt with in blocks of this size. Each step of a fold copies what the fold
+#: has gathered, so one fold over very many matches would take time by the square of their number.
+BLOCK = 256
+
 SPAN = "struct<start:int,rule:int,end:int>"
 KEY = ["doc_id", "text_hash"]
 
@@ -147,6 +151,13 @@ def intersect_postings(postings: DataFrame, rules: Sequence[SecretRule]) -> Data
     return by_text.select(*KEY, F.array_compact(F.array(*listed)).alias("rules")).filter(F.size("rules") > 0)
 
 
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    starts = lambda whole: F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(BLOCK))
+    # The array of one array names the items, which are thus computed once and not for each block.
+    return F.flatten(F.transform(F.array(items), lambda whole: F.transform(starts(whole), lambda at: F.slice(whole, at, BLOCK))))
+
+
 def match_spans(rule: SecretRule, number: int) -> Column:
     """Spans of a rule's matches in column ``text``, by code points; matches that are too short are dropped."""
     pattern = F.lit(rule.java)
@@ -163,8 +174,14 @@ def match_spans(rule: SecretRule, number: int) -> Column:
         kept = F.when(F.length(x["part"]) >= rule.min_length, F.concat(state["spans"], span))
         return F.struct(end.alias("at"), kept.otherwise(state["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    return F.when(F.col("text").rlike(rule.java), F.aggregate(steps, begin, step)["spans"])
+    def block_step(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        joined = lambda done: F.concat(state["blocks"], F.array(done["spans"])).alias("blocks")
+        return F.aggregate(block, begin, step, lambda done: F.struct(done["at"].alias("at"), joined(done)))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
+    spans = F.aggregate(_blocks(steps), begin, block_step, lambda done: F.flatten(done["blocks"]))
+    return F.when(F.col("text").rlike(rule.java), spans)
 
 
 def secret_spans(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
@@ -222,13 +239,22 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rules: Sequence[Secr
     """``docs`` with each secret in ``text`` replaced by ``mask``; overlapping ones by a single mask."""
 
     def step(state: Column, span: Column) -> Column:
-        clear = F.substring("text", state["at"] + 1, span["start"] - state["at"])
+        clear = F.substring(state["source"], state["at"] - state["offset"] + 1, span["start"] - state["at"])
         text = F.when(span["start"] >= state["at"], F.concat(state["text"], clear, F.lit(mask))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
-
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    done = F.aggregate("secret_spans", begin, step)
-    whole = F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"), state["source"].alias("source"), state["offset"].alias("offset"))
+
+    def block_step(state: Column, block: Column) -> Column:
+        # The part of the text that the block's spans are cut from, so that no span is looked for from the text's start.
+        source = F.substring("text", state["at"] + 1, F.array_max(F.transform(block, lambda s: s["end"])) - state["at"])
+        begin = F.struct(state["at"].alias("at"), F.lit("").alias("text"), source.alias("source"), state["at"].alias("offset"))
+        joined = lambda done: F.concat(state["parts"], F.array(done["text"])).alias("parts")
+        return F.aggregate(block, begin, step, lambda done: F.struct(done["at"].alias("at"), joined(done)))
+
+    rest = lambda done: F.substring("text", done["at"] + 1, F.length("text"))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.aggregate(
+        _blocks(F.col("secret_spans")), begin, block_step, lambda done: F.concat(F.array_join(done["parts"], ""), rest(done)))
     text = F.when(F.size("secret_spans") > 0, whole).otherwise(F.col("text"))
     return unwrap_rows(_with_spans(wrap_rows(docs), rules), docs.columns, text)
 
