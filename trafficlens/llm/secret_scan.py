@@ -201,8 +201,9 @@ def secret_spans(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     if full:
         parts.append(texts.select(*KEY, F.array_compact(F.array(*full)).alias("found")))
     spans = reduce(DataFrame.union, parts).filter(F.size("found") > 0).select(*KEY, F.flatten("found").alias("found"))
+    # Repeated rows find the same spans, of which the set keeps one; no rule is in both parts.
     return (
-        spans.groupBy(*KEY).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("spans"))
+        spans.groupBy(*KEY).agg(F.array_sort(F.flatten(F.collect_set("found"))).alias("spans"))
         .filter(F.size("spans") > 0)
     )
 
