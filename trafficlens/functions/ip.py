@@ -131,3 +131,21 @@ def host_bits_clear(family: Column, hi: Column, lo: Column, length: Column) -> C
         _shl(_shr(lo, F.lit(128) - length), F.lit(128) - length) == lo
     )
     return F.when(is4, low_ok4).otherwise(hi_ok & lo_ok)
+
+
+def network_address(text: Column) -> Column:
+    """The network of an address as text: the first 24 bits of an IPv4 address, the first 48 of an IPv6 one.
+
+    All later bits are zero. IPv6 is written in its shortest lower-case form.
+    Text that is no address gives null.
+    """
+
+    def written(address: Column) -> Column:
+        octets = [_shr(address["lo"], F.lit(bits)).bitwiseAND(255).cast("string") for bits in (24, 16, 8)]
+        digits = F.lpad(F.lower(F.hex(address["hi"])), 16, "0")
+        groups = [F.regexp_replace(F.substring(digits, at, 4), "^0{1,3}", "") for at in (1, 5, 9)]
+        # The zeros at the end are the longest run of them, so they are what "::" stands for.
+        ipv6 = F.concat(F.regexp_replace(F.concat_ws(":", *groups), "(^0)?(:0)*$", ""), F.lit("::"))
+        return F.when(address["family"] == 4, F.concat_ws(".", *octets, F.lit("0"))).when(address["family"] == 6, ipv6)
+
+    return _let(ip_parts(text), written)

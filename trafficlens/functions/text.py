@@ -25,3 +25,14 @@ def extract_page_name(uri: Column) -> Column:
 def first_forwarded_addr(forwarded_for: Column) -> Column:
     """First comma-separated part of X-Forwarded-For without surrounding spaces."""
     return F.trim(F.substring_index(forwarded_for, ",", 1))
+
+
+def referring_host(referer: Column) -> Column:
+    """The host that a referer names, in lower case and without user and port.
+
+    ``direct`` without a referer, ``unknown`` for text that names no host.
+    """
+    authority = F.regexp_extract(referer, r"(?s)^.*?://([^/?#]*)", 1)
+    host = F.lower(F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*\z", ""))
+    missing = referer.isNull() | referer.isin("", "-")
+    return F.when(missing, F.lit("direct")).otherwise(F.coalesce(F.nullif(host, F.lit("")), F.lit("unknown")))

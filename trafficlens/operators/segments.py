@@ -69,8 +69,9 @@ def validate_filters(filters: DataFrame, whole_values: bool = False) -> DataFram
 
 
 def _whole_value(value: Column) -> Column:
-    """A pattern for the text of ``value`` itself."""
-    return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    """A pattern for the text of ``value`` itself; null matches nothing."""
+    text = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.coalesce(text, F.lit("(?!)"))
 
 
 def segment_specs(filters: DataFrame, whole_values: bool = False, whole_end_day: bool = False) -> DataFrame:
@@ -100,7 +101,7 @@ def segment_specs(filters: DataFrame, whole_values: bool = False, whole_end_day:
         values = F.col(list_col)
         pattern = F.array_join(values, "|", "")
         if whole_values:
-            pattern = F.concat(F.lit(r"\A(?:"), F.array_join(F.transform(values, _whole_value), "|", ""), F.lit(r")\z"))
+            pattern = F.concat(F.lit(r"\A(?:"), F.array_join(F.transform(values, _whole_value), "|"), F.lit(r")\z"))
         cols.append(F.when(F.coalesce(F.size(values), F.lit(0)) > 0, pattern).alias(f"{dim}_pattern"))
     return valid.select(*cols)
 

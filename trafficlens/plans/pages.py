@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import unicodedata
+from urllib.parse import unquote_to_bytes
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -303,6 +307,33 @@ def response_times(views: DataFrame) -> DataFrame:
     )
 
 
+def page_spelling(name: str | None) -> str | None:
+    """What all spellings of a page name have in common: decoded once, in lower case and in composed Unicode form.
+
+    A name whose escapes don't give valid UTF-8 is not decoded.
+    """
+    if name is None:
+        return None
+    try:
+        name = unquote_to_bytes(name).decode()
+    except UnicodeDecodeError:
+        pass
+    return unicodedata.normalize("NFC", name.lower())
+
+
+def merge_page_spellings(views: DataFrame) -> DataFrame:
+    """Per page name its views, the page's most viewed spelling and the views of all its spellings."""
+
+    @F.pandas_udf("string")
+    def spelling(names: pd.Series) -> pd.Series:
+        return names.map(page_spelling)
+
+    names = views.groupBy("page_name").agg(F.count("*").alias("views")).withColumn("page", spelling("page_name"))
+    of_page = Window.partitionBy("page")
+    main = F.first("page_name").over(of_page.orderBy(F.desc("views"), "page_name"))
+    return names.select("page_name", main.alias("main_name"), "views", F.sum("views").over(of_page).alias("page_views"))
+
+
 # Jobs over the input folder ------------------------------------------------
 
 
@@ -352,3 +383,8 @@ def page_response_times_job(spark: SparkSession, folder: str) -> DataFrame:
 def page_views_job(spark: SparkSession, folder: str) -> DataFrame:
     """The page-view table derived from the tables in ``folder``."""
     return inputs.page_views(spark, folder)
+
+
+def merge_page_spellings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Page names that are spellings of one page, each with the page's main name."""
+    return merge_page_spellings(page_view_fields(inputs.access_log(spark, folder)))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.text import extract_page_name, first_forwarded_addr, is_page_path
 from trafficlens.functions.time import hour_start, iso_weekday
+from trafficlens.functions.ip import network_address
 from trafficlens.operators.geo import lookup_addresses
+from trafficlens.operators.rate_limit import rate_limit_effects
 from trafficlens.operators.series import fill_time_gaps
+from trafficlens.operators.sessions import has_visitor
 from trafficlens.plans import inputs
-from trafficlens.session import new_run_dir
+from trafficlens.session import new_run_dir, shared_work_dir
 
 TIME = "time_iso8601"
 
@@ -122,6 +125,34 @@ def export_counts_csv(counts: DataFrame, path: str) -> DataFrame:
     ).csv(path)
 
 
+def broken_links(access: DataFrame) -> DataFrame:
+    """URIs answered with 404: requests, visitors, first and last time, and the page that links them most.
+
+    URIs are compared as they are. Of equally frequent referers the smallest one
+    is named; null, empty and '-' are none.
+    """
+    missing = access.where((F.col("status") == 404) & F.col("request_uri").isNotNull())
+    addr = first_forwarded_addr(F.col("http_x_forwarded_for"))
+    missing = missing.select(
+        "request_uri", TIME, F.when(has_visitor(addr), addr).alias("addr"),
+        F.when(has_visitor(F.col("http_referer")), F.col("http_referer")).alias("referer"))
+    by_referer = missing.groupBy("request_uri", "referer").agg(
+        F.count("*").alias("n"), F.min(TIME).alias("first"), F.max(TIME).alias("last"))
+    most = F.when(F.col("referer").isNotNull(), F.struct(-F.col("n"), "referer"))
+    found = by_referer.groupBy("request_uri").agg(
+        F.sum("n").alias("requests"), F.min("first").alias("first_time"), F.max("last").alias("last_time"),
+        F.min_by("referer", most).alias("top_referer"))
+    visitors = missing.groupBy("request_uri").agg(F.countDistinct("addr").alias("visitors"))
+    return found.join(visitors, "request_uri").select(
+        "request_uri", "requests", "visitors", "first_time", "last_time", "top_referer")
+
+
+def anonymize_addresses(access: DataFrame) -> DataFrame:
+    """``access`` with client and proxy addresses cut down to the network of their first part; other text becomes null."""
+    cut = {name: network_address(first_forwarded_addr(F.col(name))) for name in ("http_x_forwarded_for", "remote_addr")}
+    return access.withColumns(cut)
+
+
 def geo_lookup(access: DataFrame, geo: DataFrame) -> DataFrame:
     """Each distinct client address with its most specific network and geography."""
     addrs = access.select(first_forwarded_addr(F.col("http_x_forwarded_for")).alias("addr"))
@@ -181,3 +212,28 @@ def export_hourly_counts_csv_job(spark: SparkSession, folder: str, path: str | N
 
 def geo_lookup_addresses_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo_lookup(inputs.access_log(spark, folder), inputs.geo_networks(spark, folder))
+
+
+def broken_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested URIs that the site doesn't have, and where they are linked."""
+    return broken_links(inputs.access_log(spark, folder))
+
+
+def anonymize_access_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the access log without whole addresses as a table of its own, and return it."""
+    path = new_run_dir(spark, "anonymized-access-log")
+    copy = anonymize_addresses(inputs.access_log(spark, folder))
+    copy.write.parquet(path)
+    return spark.read.schema(copy.schema).parquet(path)
+
+
+def rate_limit_effects_job(
+    spark: SparkSession, folder: str, most: int = 5, window: dt.timedelta = dt.timedelta(minutes=1)
+) -> DataFrame:
+    """Whom a limit of ``most`` requests per ``window`` and address would have stopped."""
+    is_page = is_page_path(F.col("request_uri")) & (F.col("status") == 200)
+    requests = inputs.access_log(spark, folder).select(
+        first_forwarded_addr(F.col("http_x_forwarded_for")).alias("addr"), F.col(TIME).alias("time"), "request_id",
+        F.coalesce(is_page, F.lit(False)).alias("is_page"))
+    shared_work_dir(spark)
+    return rate_limit_effects(requests.checkpoint(), most, window)

@@ -10,11 +10,17 @@ row-level outputs (members, distinct visitors) match raw page views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.functions.time import format_slot_label, iso_weekday, time_of_day_slot, weekday_label
+from trafficlens.operators.dedupe import first_requests
+from trafficlens.operators.geo import enrich_with_geo
+from trafficlens.operators.pageviews import page_view_fields
+from trafficlens.operators.parse import valid_request_lines
 from trafficlens.operators.segments import (
     cell_in_range,
     match_segments,
@@ -26,6 +32,7 @@ from trafficlens.operators.series import fill_slots, fill_time_gaps, gaussian_sm
 from trafficlens.operators.sessions import has_visitor
 from trafficlens.plans import inputs
 from trafficlens.plans.pages import IGNORED_PAGES, rolling_week_mean
+from trafficlens.session import shared_work_dir
 
 
 
@@ -281,6 +288,45 @@ def compare_segments_long(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def filter_option_effects(views: DataFrame, filters: DataFrame) -> DataFrame:
+    """Views per segment as saved, with exact values, with the whole end day, and with both.
+
+    The segments of the four rules are matched at once.
+    """
+    valid = segment_specs(filters)
+    options = {"hits": (False, False), "hits_exact": (True, False), "hits_whole_day": (False, True), "hits_both": (True, True)}
+    specs = [
+        segment_specs(filters, *chosen).join(valid.select("filter_id"), "filter_id", "left_semi").withColumn("request_no", F.lit(i).cast("long"))
+        for i, chosen in enumerate(options.values())
+    ]
+    cells = view_cells(views).persist(StorageLevel.MEMORY_AND_DISK)
+    matched = match_segments(cells, reduce(DataFrame.unionByName, specs), cell_in_range(), "hour")
+    sizes = matched.groupBy("filter_id").agg(
+        *(F.sum(F.when(F.col("request_no") == i, F.col("n"))).alias(name) for i, name in enumerate(options)))
+    hits = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in options]
+    return valid.select("filter_id").join(sizes, "filter_id", "left").select("filter_id", *hits)
+
+
+def hits_when_saved(views: DataFrame, filters: DataFrame) -> DataFrame:
+    """Views per segment at the time it was saved, those that were late then, and all.
+
+    ``views`` need ``arrived_at``. Late views are those of a time before the
+    segment was saved that arrived after it.
+    """
+    specs = segment_specs(filters)
+    saved = filters.select("filter_id", F.col("saved_at").cast("timestamp_ntz").alias("saved_at"))
+    matched = match_segments(views, specs, time_in_range("time")).join(saved, "filter_id")
+    arrived = F.col("arrived_at") <= F.col("saved_at")
+    counts = {
+        "hits_then": F.count_if(arrived),
+        "late_hits": F.count_if(~arrived & (F.col("time") <= F.col("saved_at"))),
+        "hits_now": F.count("*"),
+    }
+    found = matched.groupBy("filter_id").agg(*(count.alias(name) for name, count in counts.items()))
+    hits = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts]
+    return specs.select("filter_id").join(found, "filter_id", "left").select("filter_id", *hits)
+
+
 # Jobs over the input folder ------------------------------------------------
 
 
@@ -357,3 +403,19 @@ def compare_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved request's hit counts and six reports, in long form."""
     views = inputs.page_views(spark, folder)
     return compare_segments_long(compare_segments(views, _specs(spark, folder)))
+
+
+def filter_option_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each saved segment's size changes with exact values and a whole end day."""
+    return filter_option_effects(inputs.page_views(spark, folder), inputs.segment_filters(spark, folder))
+
+
+def segment_hits_when_saved_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved segment's size when it was saved and now; the first line to arrive counts for each request."""
+    times = inputs.log_files(spark, folder).groupBy("file_name").agg(F.min("modified_at").cast("timestamp_ntz").alias("arrived_at"))
+    lines = valid_request_lines(inputs.classified_lines(spark, folder)).join(times, "file_name", "left")
+    lines = lines.withColumn("rec", F.col("rec").withField("arrived_at", F.col("arrived_at")))
+    order = [F.asc_nulls_last("arrived_at"), "file_name", "line_no"]
+    shared_work_dir(spark)
+    views = page_view_fields(first_requests(lines, order, ["arrived_at"]), ["arrived_at"]).where("arrived_at IS NOT NULL").checkpoint()
+    return hits_when_saved(enrich_with_geo(views, inputs.geo_networks(spark, folder)), inputs.segment_filters(spark, folder))

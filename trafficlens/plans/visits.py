@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.functions.text import referring_host
 from trafficlens.operators.dedupe import first_requests
 from trafficlens.operators.pageviews import page_view_fields
 from trafficlens.operators.parse import classify_lines, valid_request_lines
-from trafficlens.operators.sessions import count_transitions, relate_pages, session_views, summarize_sessions
+from trafficlens.operators.sessions import count_transitions, has_visitor, relate_pages, session_views, summarize_sessions
 from trafficlens.plans import inputs
 from trafficlens.plans.pages import without_ignored_pages
 from trafficlens.session import shared_work_dir
@@ -30,6 +31,19 @@ def crawler_views_by_page(views: DataFrame) -> DataFrame:
     return pages.select("page_name", "views", "crawler_views", F.try_divide(readers, total).alias("reader_share"))
 
 
+def traffic_sources(views: DataFrame, own_host: str) -> DataFrame:
+    """Views and visitors per source and page of ``views`` (http_referer, page_name, addr).
+
+    A source is the referring host; ``internal`` stands for the own one,
+    ``direct`` for none and ``unknown`` for a referer without a host.
+    """
+    host = referring_host(F.col("http_referer"))
+    source = F.when(host == own_host.lower(), F.lit("internal")).otherwise(host)
+    visitor = F.when(has_visitor(F.col("addr")), F.col("addr"))
+    return views.groupBy(source.alias("source"), "page_name").agg(
+        F.count("*").alias("views"), F.countDistinct(visitor).alias("visitors"))
+
+
 # Jobs over the input folder ------------------------------------------------
 
 
@@ -66,3 +80,8 @@ def related_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 def crawler_views_by_page_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each page's popularity is crawler traffic."""
     return crawler_views_by_page(_views_with_agent(spark, folder))
+
+
+def traffic_sources_job(spark: SparkSession, folder: str, own_host: str = "notes.example.com") -> DataFrame:
+    """Where the readers of each page come from."""
+    return traffic_sources(page_view_fields(inputs.access_log(spark, folder), ["http_referer"]), own_host)
