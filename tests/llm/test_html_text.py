@@ -31,6 +31,17 @@ PAGES = [
 ]
 
 
+BODY = "<h1>Head</h1><p>" + "one two three " * 20 + "</p><p>four five</p>"
+TEXT = "Head\n\n" + "one two three " * 19 + "one two three\n\nfour five"
+PAGES += [(f'<div class="{name}">{BODY}</div>', TEXT) for name in ("layout has-sidebar", "post no-comments", "market share analysis")]
+PAGES += [
+    (f"<div>{BODY}</div><article><h2>Next</h2><p>Read this other story, too</p></article>", TEXT),
+    (f"<article>{BODY}</article><div>between</div><article><p>{'six ' * 30}</p></article>", TEXT + "\n\n" + "six " * 29 + "six"),
+    (f"<article>{BODY}</article><article><p>Read this, too</p></article>", TEXT),
+    (f'{BODY}<div class="box ad">buy</div><div id="comments" class="wide list area"><p>{"I agree " * 90}</p></div>', TEXT),
+]
+
+
 @pytest.mark.parametrize(("source", "text"), PAGES)
 def test_main_text(source, text):
     assert Page(source).main_text(COSTS) == text

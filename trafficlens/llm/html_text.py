@@ -4,7 +4,9 @@ A page is a sequence of words and tags. Words score positive and tags negative,
 by weights learned from pages that mark their article themselves, and one scan
 finds the contiguous stretch with the highest sum. Words in elements that are
 never part of an article (menus, forms, adverts, reader comments ...) score
-slightly negative, and are left out where the stretch spans them.
+slightly negative, and are left out where the stretch spans them. Where a page
+marks articles, the best stretch of marked text competes with the best one of
+other text; the marks weigh for it, but don't decide alone, as teasers have them too.
 """
 
 from __future__ import annotations
@@ -51,15 +53,25 @@ ASIDE_NAMES = frozenset(
 )
 #: Elements by which a page marks its article.
 ARTICLE_TAGS = frozenset(("article", "main"))
-#: What crossing the edge of a marked article costs, in words.
-ARTICLE_EDGE = 1000.0
-#: What a word outside the marked article scores.
-UNMARKED_SHARE = 0.001
+#: Words by which a name says what an element has or lacks, not what it is: ``has-sidebar``.
+QUALIFIERS = frozenset("has hide is no not show with without".split())
+#: How many other words a marked word outweighs; one, if the page's only main headings are outside the marks.
+MARK_WEIGHT = 5.0
+#: What crossing the edge of a marked article costs, as a share of the words of the longest one. So parts
+#: of one article stay together, and short teasers beside it are left out.
+EDGE_SHARE = 0.1
 #: Bounds of a tag's cost: tags stay negative however typical they are of articles. The lower one
 #: also holds for tags in a marked article and for all that is left out of the text.
 LEAST_COST, MOST_COST = 0.01, 2.0
 
 
+def _names_aside(value: str) -> bool:
+    """Whether at least half of the names in a class, id or role are those of elements without article text."""
+    names = [re.findall("[a-z]+", name) for name in value.lower().strip("\"'").split()]
+    aside = sum(bool(words) and words[0] not in QUALIFIERS and not ASIDE_NAMES.isdisjoint(words) for words in names)
+    return 0 < len(names) <= 2 * aside
+
+
 class Page:
     """Tokens of a page: texts and tags, each with the elements it stands in."""
 
@@ -95,8 +107,7 @@ class Page:
             return True
         if tag in ("html", "body") or not attrs:
             return False
-        names = " ".join(_NAMES.findall(attrs)).lower()
-        return bool(names and ASIDE_NAMES.intersection(re.split(r"[^a-z]+", names)) or _HIDDEN.search(attrs))
+        return any(map(_names_aside, _NAMES.findall(attrs))) or bool(_HIDDEN.search(attrs))
 
     def counts(self) -> Iterator[tuple[str, bool, int]]:
         """(tag or "" for words, in the marked article, number)."""
@@ -104,40 +115,59 @@ class Page:
             if n := 1 if tag else len(text.split()):
                 yield tag, marked and not aside, n
 
-    def main_text(self, costs: dict[str, float]) -> str:
-        """Blocks of the best stretch, joined by empty lines; empty if no word scores."""
-        best = total = 0.0
-        start, region, before = 0, (0, 0), False
-        marks = any(marked and not aside and text.strip() for _, text, aside, marked in self.tokens)
+    def _best_stretch(self, costs: dict[str, float], in_marks: bool, edge: float) -> tuple[float, int, int]:
+        """Score, start and end of the best stretch, where only words inside or only words outside the marks count."""
+        best, total, start, region, before = 0.0, 0.0, 0, (0, 0), False
         for i, (tag, text, aside, marked) in enumerate(self.tokens):
             if marked != before:
-                total -= ARTICLE_EDGE
+                total -= edge
                 before = marked
             if total <= 0:
                 total, start = 0.0, i
             words = len(text.split())
-            if aside:
+            if aside or marked != in_marks:
                 total -= LEAST_COST * (words or 1)
             elif tag:
                 total -= LEAST_COST if marked else costs.get(tag, costs["div"])
             else:
-                total += words if marked or not marks else words * UNMARKED_SHARE
+                total += words
             if total > best:
                 best, region = total, (start, i + 1)
+        return best, *region
+
+    def _longest_mark(self) -> int:
+        """Words of the longest marked article."""
+        longest = words = 0
+        for _, text, aside, marked in self.tokens:
+            words = words + len(text.split()) * (not aside) if marked else 0
+            longest = max(longest, words)
+        return longest
+
+    def main_text(self, costs: dict[str, float]) -> str:
+        """Blocks of the best stretch, joined by empty lines; empty if no word scores."""
+        longest = self._longest_mark()
+        score, *region = self._best_stretch(costs, False, 0.0)
+        in_marks = False
+        if longest:
+            headings = {marked for tag, _, aside, marked in self.tokens if tag == "h1" and not aside}
+            weight = 1.0 if headings == {False} else MARK_WEIGHT
+            marked_score, *marked_region = self._best_stretch(costs, True, EDGE_SHARE * longest)
+            if marked_score * weight >= score:
+                in_marks, region = True, marked_region
         start, end = region
         while 0 < start < end and self.tokens[start - 1][0] not in BLOCKS:  # whole blocks only
             start -= 1
         while 0 < end < len(self.tokens) and self.tokens[end][0] not in BLOCKS:
             end += 1
         blocks, parts = [], []
-        for tag, text, aside, _ in [*self.tokens[start:end], ("p", "", False, False)]:
+        for tag, text, aside, marked in [*self.tokens[start:end], ("p", "", False, in_marks)]:
             if tag in BLOCKS:
                 if block := " ".join(html.unescape("".join(parts)).split()):
                     blocks.append(block)
                 parts = []
             elif tag == "br":
                 parts.append(" ")
-            elif not aside:
+            elif not aside and marked == in_marks:
                 parts.append(text)
         return "\n\n".join(blocks)
 
