@@ -1,6 +1,6 @@
 """Language identification: held-out accuracy on the document table, and odd rows."""
 
-from trafficlens.llm.language_id import fit_languages, identify_languages, identify_languages_job
+from trafficlens.llm.language_id import fit_languages, identify_languages, identify_languages_job, is_held_out, keep_known_languages
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -12,6 +12,19 @@ def test_held_out_accuracy(spark, data_dir):
     assert sum(right) / len(right) > 0.97
 
 
+def test_other_languages_are_rejected_and_learned_ones_kept(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    model = fit_languages(docs.filter(~is_held_out()))
+    labelled = docs.filter(is_held_out()).filter("lang is not null and text rlike '[A-Za-z]'")
+    assert keep_known_languages(labelled, model).count() == labelled.count() > 100
+    others = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar.",
+    ]
+    assert keep_known_languages(spark.createDataFrame(list(enumerate(others)), "doc_id long, text string"), model).count() == 0
+
+
 def test_odd_rows(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5)]
     model = fit_languages(spark.createDataFrame([*rows, (None, "x", "en"), (77, None, "en"), (78, "y", None)], "doc_id long, text string, lang string"))

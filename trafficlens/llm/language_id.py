@@ -4,7 +4,9 @@ A text is the bag of its letter pairs and triples (word edges included),
 hashed to a fixed number of features, weighted by TF-IDF and normalised.
 Spherical k-means gives each language several centroids, so that one language
 may hold different kinds of text. The cosine to the nearest centroid decides,
-and texts far from all of them are marked as rejected.
+and texts far from all of them are marked as rejected. How far is learned too:
+short texts are less like their language's centroids than long ones, so the
+bound follows the number of n-grams.
 """
 
 from __future__ import annotations
@@ -22,8 +24,11 @@ FEATURE_BITS = 14
 #: Bound of the labelled sample that the centroids are fitted on.
 SAMPLE_ROWS_PER_LANGUAGE = 400
 CENTROIDS_PER_LANGUAGE = 4
-#: Texts with a smaller cosine to every centroid are rejected.
-MIN_COSINE = 0.03
+#: Numbers of n-grams that are drawn from the sample's texts to see how like their language shorter texts are.
+DRAWN_NGRAMS = (8, 32, 128, 512, 2048)
+#: A text is rejected below this share of the cosine that all but ``LOW_QUANTILE`` of the sample reach at its length.
+REJECT_SHARE = 0.4
+LOW_QUANTILE = 0.01
 UNDETERMINED = "und"
 
 PREDICTION_SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean"
@@ -58,24 +63,52 @@ def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Languages of the centroids (one per row), the centroids and the features' IDF."""
+    """Languages of the centroids (one per row), the centroids and the features' IDF.
+
+    ``low_cosines`` are those that few texts of the learned languages stay
+    below, by number of n-grams (those of ``DRAWN_NGRAMS`` that the sample has).
+    """
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
+    low_cosines: tuple[float, ...] = ()
 
     def vector(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.idf[found]
         return weights / max(np.linalg.norm(weights), 1e-12)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The nearest centroid's language and the cosine; ``und`` and 0 without a letter."""
+    def least_cosine(self, ngrams: int, share: float) -> float:
+        """The cosine below which a text of so many n-grams is rejected."""
+        if not self.low_cosines:
+            return 0.0
+        return share * float(np.interp(np.log(ngrams), np.log(DRAWN_NGRAMS[: len(self.low_cosines)]), self.low_cosines))
+
+    def predict(self, text: str | None, reject_share: float = REJECT_SHARE) -> tuple[str, float, bool]:
+        """The nearest centroid's language, the cosine and whether the text is rejected; ``und``, 0 and true without a letter."""
         found, counts = ngram_counts(text)
         if not len(found) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, True
         cosines = self.centroids[:, found] @ self.vector(found, counts)
         best = int(cosines.argmax())
-        return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
+        cosine = float(min(1.0, max(0.0, cosines[best])))
+        return self.languages[best], cosine, cosine <= 0 or cosine < self.least_cosine(int(counts.sum()), reject_share)
+
+    def learn_low_cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Set ``low_cosines`` from n-grams drawn at random (always the same ones) from each of the sample's texts."""
+        draw = np.random.default_rng(0)
+        low = []
+        for size in DRAWN_NGRAMS:
+            cosines = []
+            for found, counts in texts:
+                if counts.sum() >= size:
+                    drawn = draw.multivariate_hypergeometric(counts, size)
+                    kept = drawn > 0
+                    cosines.append((self.centroids[:, found[kept]] @ self.vector(found[kept], drawn[kept])).max())
+            if not cosines:
+                break
+            low.append(float(np.quantile(cosines, LOW_QUANTILE)))
+        self.low_cosines = tuple(low)
 
 
 def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -139,6 +172,7 @@ def fit_languages(
         found = _cluster(vectors, centroids)
         model.languages += [language] * len(found)
         model.centroids = np.vstack((model.centroids, found))
+    model.learn_low_cosines([(np.array(r["found"]), np.array(r["counts"])) for r in rows])
     return model
 
 
@@ -147,7 +181,7 @@ def is_held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_cosine: float = MIN_COSINE) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject_share: float = REJECT_SHARE) -> DataFrame:
     """Predicted language, score and rejection per row of ``docs`` (doc_id, text).
 
     Null texts and texts without a letter give ``und``, score 0, rejected. Ties
@@ -157,26 +191,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_cosine: float
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shared.value.predict(text) for text in batch["text"]]
+            found = [shared.value.predict(text, reject_share) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"),
                 "held_out": batch["held_out"],
                 "lang_pred": [f[0] for f in found],
                 "score": [f[1] for f in found],
-                "rejected": [f[0] == UNDETERMINED or f[1] < min_cosine for f in found],
+                "rejected": [f[2] for f in found],
             })
 
     return docs.select("doc_id", is_held_out().alias("held_out"), "text").mapInPandas(predict, PREDICTION_SCHEMA)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_cosine: float = MIN_COSINE) -> DataFrame:
+def keep_known_languages(docs: DataFrame, model: LanguageModel, reject_share: float = REJECT_SHARE) -> DataFrame:
     """``docs`` without the rows whose text is rejected; nothing else changes."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        found = map(shared.value.predict, texts)
-        return pd.Series([language != UNDETERMINED and cosine >= min_cosine for language, cosine in found], dtype=bool)
+        return pd.Series([not shared.value.predict(text, reject_share)[2] for text in texts], dtype=bool)
 
     return docs.filter(known("text"))
 
