@@ -61,19 +61,17 @@ def notice_blocks(texts: DataFrame, words: list[str], prefixes: list[str], lengt
 
     Any ``length`` consecutive words of a text lie in one of its blocks.
     """
-    def holds(text: Column, around: str) -> Column:
-        return reduce(Column.__or__, (text.contains(around + word + around) for word in prefixes))
-
-    lowered = texts.select(*KEY, F.lower("text").alias("lowered")).filter(holds(F.col("lowered"), ""))
-    spaced = F.concat(F.lit(" "), F.regexp_replace("lowered", GAP + "++", " "), F.lit(" "))
-    spaced = lowered.select(*KEY, spaced.alias("spaced")).filter(holds(F.col("spaced"), " "))
+    # One expression for all words: a filter that names a computed text once for each word computes it as often.
+    any_prefix = f" (?:{'|'.join(prefixes)}) "
+    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), GAP + "++", " "), F.lit(" "))
+    spaced = texts.select(*KEY, spaced.alias("spaced")).filter(F.col("spaced").rlike(any_prefix))
     # Cut by one pass of an expression: slices of an array of all words would each copy the whole array.
     run = F.lit(f"[^ ]++(?: [^ ]++){{0,{length - 1}}}+")
     runs = spaced.select(*KEY, F.regexp_extract_all("spaced", run, F.lit(0)).alias("runs"))
     following = F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1)))
     pairs = runs.select(*KEY, F.explode(F.arrays_zip(F.col("runs").alias("run"), following.alias("next"))).alias("pair"))
     blocks = pairs.select(*KEY, F.concat_ws(" ", F.lit(""), "pair.run", "pair.next", F.lit("")).alias("block"))
-    return blocks.filter(holds(F.col("block"), " ")).select(*KEY, _held(F.col("block"), words).alias("held"))
+    return blocks.filter(F.col("block").rlike(any_prefix)).select(*KEY, _held(F.col("block"), words).alias("held"))
 
 
 def matching_notices(texts: DataFrame, notices=NOTICES, containment: float = CONTAINMENT) -> DataFrame:
