@@ -6,7 +6,7 @@ import re
 
 from trafficlens.llm import ngram_join, substring_dedup
 from trafficlens.llm.ngram_join import join_documents, keep_one_of_each
-from trafficlens.llm.packing import pack_documents, packed_sequences
+from trafficlens.llm.packing import best_fit, pack_documents, packed_sequences
 from trafficlens.llm.substring_dedup import WINDOW, remove_repeats, summarize_repeats
 
 SCHEMA = "doc_id long, text string, source string, n_words int"
@@ -162,3 +162,34 @@ def test_packing(spark):
     texts = {r["bin_id"]: r["text"] for r in packed_sequences(docs, capacity=1000).collect()}
     assert sum(map(len, texts.values())) == sum(len(r[1] or "") for r in rows)
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_best_fit_against_all_bins():
+    """Each piece goes to the fullest bin with room and without a conflict, or to a new one."""
+    rng = random.Random(5)
+    for _ in range(50):
+        lengths = sorted((rng.randint(0, 60) for _ in range(80)), reverse=True)
+        sources, clusters = ([rng.choice([0, 1, 2, 4, 8]) for _ in lengths] for _ in range(2))
+        bins, starts = best_fit(lengths, sources, clusters, 100)
+        used, marks = [], []
+        for length, source, cluster, found, start in zip(lengths, sources, clusters, bins, starts):
+            fits = [b for b, full in enumerate(used) if full < 100 and full + length <= 100 and not (marks[b][0] & source or marks[b][1] & cluster)]
+            best = min(fits, key=lambda b: (-used[b], b), default=len(used))
+            if best == len(used):
+                used.append(0)
+                marks.append((0, 0))
+            assert (found, start) == (best, used[best])
+            used[best] += length
+            marks[best] = marks[best][0] | source, marks[best][1] | cluster
+
+
+def test_packing_by_given_lengths_and_clusters(spark):
+    rows = [(1, "one text", "a", 30, 7), (2, "another", "b", 30, 7), (3, "third", "c", 40, None), (4, None, "d", None, None), (5, "long", "e", 250, 8)]
+    rows += [(6, "copy", None, 1, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens int, component_id long")
+    placed = pack_documents(docs, capacity=100, length="n_tokens", cluster="component_id").collect()
+    bins = {i: {r["bin_id"] for r in placed if r["doc_id"] == i} for i in range(1, 7)}
+    assert not bins[1] & bins[2]
+    assert sorted((r["start"], r["n_chars"]) for r in placed if r["doc_id"] == 5) == [(0, 100), (100, 100), (200, 50)]
+    assert sum(r["doc_id"] == 6 for r in placed) == 3
+    assert sum(r["n_chars"] for r in placed) == 353

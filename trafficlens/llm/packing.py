@@ -52,7 +52,7 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
     return bins, starts
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = CAPACITY, length: str | None = None, cluster: str | None = None) -> DataFrame:
     """Where each piece of each row of ``docs`` (doc_id, text, source) goes.
 
     Texts longer than ``capacity`` are cut into pieces; ``start`` is the piece's
@@ -60,16 +60,24 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     texts are pieces without length. Rows without source conflict by duplicates
     only; duplicates are texts that differ in case and white space at most.
     Repeated rows are packed as often as they occur.
+
+    ``length`` names a column with each text's length in another unit, such as
+    tokens; ``capacity`` and all places are in that unit then, and null counts as
+    0. ``cluster`` names a column whose equal values mark duplicates, such as the
+    components of near-duplicates; null marks none.
     """
     text = F.coalesce("text", F.lit(""))
-    cluster = F.xxhash64(F.translate(F.lower(text), " \t\r\n", ""))
+    same_text = F.when(F.length(text) > 0, F.xxhash64(F.translate(F.lower(text), " \t\r\n", "")))
     rows = docs.select(
-        F.col("doc_id").cast("string"), "source", F.length(text).cast("long").alias("n"),
-        F.when(F.length(text) > 0, cluster).cast("string").alias("cluster"), F.xxhash64(text).alias("text_hash"))
+        F.col("doc_id").cast("string"), "source", (F.coalesce(length, F.lit(0)) if length else F.length(text)).cast("long").alias("n"),
+        (F.col(cluster) if cluster else same_text).cast("string").alias("cluster"), F.xxhash64(text).alias("text_hash"))
+    # Equal rows are numbered, so that many of them don't meet in one shard.
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
     shards = max(1, -(-docs.count() // SHARD_DOCUMENTS))
     last = F.greatest(F.ceil(F.col("n") / capacity) - 1, F.lit(0)).cast("int")
     pieces = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), last))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", "text_hash", "piece"), F.lit(shards)))
+        "shard", F.pmod(F.xxhash64("doc_id", "text_hash", "piece", "copy"), F.lit(shards)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         start = rows["piece"] * capacity
