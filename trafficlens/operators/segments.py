@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.validate import is_valid_date_text, is_valid_regex, parse_date_text
+from trafficlens.operators.pattern_index import matching_values
 from trafficlens.session import shared_work_dir
 
 DIMENSIONS = [("countries", "country"), ("continents", "continent"), ("page_names", "page_name")]
@@ -118,21 +119,14 @@ def _with_keys(df: DataFrame, time_col: str, leads: DataFrame) -> DataFrame:
 def segment_keys(keyed: DataFrame, specs: DataFrame) -> DataFrame:
     """The keys of every segment among those of the rows in ``keyed``.
 
-    A regular expression cannot be a join key, so every distinct pattern is
-    tested against every distinct value of its dimension; the values are spread
-    over as many groups as a shuffle has partitions.  The result is
-    checkpointed, which keeps the plans of the reports compact.
+    Distinct patterns meet the distinct values of their dimension through an
+    index.  The result is checkpointed, which keeps the plans of the reports
+    compact.
     """
     spark = keyed.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     days = keyed.select(*KEY).where(F.col("_value").isNotNull()).distinct()
-    values = days.select("_lead", "_value").distinct().withColumn(
-        "_group", F.pmod(F.xxhash64("_value"), F.lit(groups)).cast("int")
-    )
-    patterns = specs.select("_lead", "_pattern").distinct().withColumn(
-        "_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    )
-    hits = values.join(patterns, ["_lead", "_group"]).where(F.rlike("_value", F.col("_pattern"))).drop("_group")
+    hits = matching_values(days.select("_lead", "_value").distinct(), specs.select("_lead", "_pattern").distinct(), groups)
     in_dates = (F.col("start").isNull() | (F.col("_day") >= F.to_date("start"))) & (
         F.col("end").isNull() | (F.col("_day") <= F.to_date("end"))
     )
