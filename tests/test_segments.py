@@ -141,6 +141,29 @@ def test_reports_share_sums_and_shapes(spark):
         assert abs(sum(r.relative_frequency for r in rows) - 1.0) < 1e-9
 
 
+def test_long_date_ranges_are_counted_from_few_sums(spark):
+    start = D(2024, 1, 1)
+    times = [start + dt.timedelta(hours=8 * i) for i in range(600)]  # every third one at midnight
+    countries = ["Niger", "Nigeria", "Sweden"]
+    rows = [(f"r{i}", None, t, countries[i % 7 % 3], "x", "home", t) for i, t in enumerate(times)]
+    day = lambda n: start + dt.timedelta(days=n)
+    bounds = [(None, None), (None, 70), (9, None), (3, 3), (-5, 64), (8, 16), (1, 199), (70, 400), (50, 20), (-9, -2), (300, 400)]
+    saved = [
+        (i, i // 4, i % 4, "" if a is None else f"{day(a):%Y-%m-%d}", "" if b is None else f"{day(b):%Y-%m-%d}", names, None, None, start)
+        for i, ((a, b), names) in enumerate((bound, names) for bound in bounds for names in (None, ["Niger"]))
+    ]
+    inside = {
+        i: {r[0] for r in rows if (not f or r[2] >= D.fromisoformat(f)) and (not t or r[2] <= D.fromisoformat(t)) and (not c or c[0] in r[3])}
+        for i, _, _, f, t, c, *_ in saved
+    }
+    specs = segment_specs(spark.createDataFrame(saved, FILTER_SCHEMA))
+    cells = reports.matched_cells(spark.createDataFrame(rows, VIEW_SCHEMA), specs)
+    assert {r.filter_id: r.hits for r in reports.segment_hit_counts(cells, specs).collect()} == {i: len(v) for i, v in inside.items()}
+    both = {(r.filter_a, r.filter_b): r.both for r in reports.segment_overlap_counts(cells, specs).collect()}
+    assert both == {(a, b): len(inside[a] & inside[b]) for a in inside for b in inside if a < b and a // 4 == b // 4}
+    assert cells.range_blocks().groupBy("filter_id", "_country").count().agg(F.max("count")).first()[0] < 30
+
+
 def test_overlaps_count_shared_views(spark):
     specs = segment_specs(filters(spark))
     v = views(spark).withColumn("day", F.to_date("time").cast("timestamp_ntz")).withColumn(
