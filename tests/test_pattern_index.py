@@ -2,7 +2,9 @@
 
 import re
 
-from trafficlens.operators.pattern_index import matching_values
+from pyspark.sql import functions as F
+
+from trafficlens.operators.pattern_index import matching_values, whole_texts
 
 VALUES = [
     "Niger", "Nigeria", "niger", "United States", "United Kingdom", "Türkiye", "a|b|c", "", "ab", "abc", "python-tips", "python-tips-2",
@@ -12,6 +14,11 @@ PATTERNS = [
     "Niger", "United", "Niger|United", "tips", "Atlantis", "ab", "abc|", "", "[Nn]iger", "Oceania|Asia", "Asia|As", r"\(draft", "^Uni",
     "e\nb", "😀😀 ", "x😀😀", "aaa", "aaaaa", "Türkiye|Türkiye", "tips and tricks tips", r"\A(?:Niger)\z",
 ]
+#: Patterns for whole values, with those values; null where a value needs more than quotes.
+WHOLE = {
+    r"\A(?:\QNiger\E|\Qa|b|c\E|\QNiger\E)\z": ["Niger", "a|b|c"], r"\A(?:\Q\E)\z": [""], r"\A(?:\Qab\E\\E\Q\E)\z": None,
+    r"\A(?:\Qab\E|(?!)|\Q(draft)\E)\z": None, r"\A(?:\Q)\z": None, "Niger": None,
+}
 
 
 def test_index_finds_what_a_search_finds(spark):
@@ -31,3 +38,13 @@ def test_index_of_nothing(spark):
     patterns = spark.createDataFrame([(0, "Niger")], "_lead int, _pattern string")
     assert matching_values(values.limit(0), patterns, 4).count() == 0
     assert matching_values(values, patterns.limit(0), 4).count() == 0
+
+
+def test_whole_values_are_looked_up(spark):
+    patterns = spark.createDataFrame([(0, p) for p in WHOLE], "_lead int, _pattern string")
+    assert {r["_pattern"]: r["texts"] for r in patterns.withColumn("texts", whole_texts(F.col("_pattern"))).collect()} == WHOLE
+    values = spark.createDataFrame([(0, v) for v in VALUES], "_lead int, _value string")
+    found = matching_values(values, patterns.where(r"_pattern != '\\A(?:\\Q)\\z'"), 4).collect()
+    assert sorted((r["_pattern"], r["_value"]) for r in found) == sorted([
+        *((p, v) for p, texts in WHOLE.items() for v in texts or []), ("Niger", "Niger"), ("Niger", "Nigeria"),
+        (r"\A(?:\Qab\E|(?!)|\Q(draft)\E)\z", "ab"), (r"\A(?:\Qab\E|(?!)|\Q(draft)\E)\z", "(draft)")])

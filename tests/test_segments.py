@@ -164,6 +164,22 @@ def test_long_date_ranges_are_counted_from_few_sums(spark):
     assert cells.range_blocks().groupBy("filter_id", "_country").count().agg(F.max("count")).first()[0] < 30
 
 
+def test_values_that_the_same_patterns_select_share_their_sums(spark):
+    time = D(2024, 1, 1, 10)
+    rows = [(f"r{i}", None, time, ["Niger", "Nigeria", None][i % 3], "Africa", f"tips-{i}" if i < 60 else None, time) for i in range(63)]
+    lists = [(None, ["tips"]), (["Niger"], [""]), (["Nigeria"], ["tips-1", "tips-2"]), (None, None)]
+    saved = [(i, 1, i, "", "", countries, None, pages, time) for i, (countries, pages) in enumerate(lists)]
+    specs = segment_specs(spark.createDataFrame(saved, FILTER_SCHEMA))
+    cells = reports.matched_cells(spark.createDataFrame(rows, VIEW_SCHEMA), specs)
+    hits = {
+        i: sum(all(not c or v and any(x in v for x in c) for v, c in ((r[3], countries), (r[5], pages))) for r in rows)
+        for i, (countries, pages) in enumerate(lists)
+    }
+    assert {r.filter_id: r.hits for r in reports.segment_hit_counts(cells, specs).collect()} == hits
+    # 60 pages, but only two kinds of them for these patterns.
+    assert cells.selections.groupBy("filter_id").count().agg(F.max("count")).first()[0] <= 4
+
+
 def test_overlaps_count_shared_views(spark):
     specs = segment_specs(filters(spark))
     v = views(spark).withColumn("day", F.to_date("time").cast("timestamp_ntz")).withColumn(
