@@ -1,5 +1,6 @@
 import datetime as dt
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -164,6 +165,18 @@ def test_long_date_ranges_are_counted_from_few_sums(spark):
     assert cells.range_blocks().groupBy("filter_id", "_country").count().agg(F.max("count")).first()[0] < 30
 
 
+def test_a_single_very_early_view_does_not_slow_counting_down(spark):
+    early = ("v0", "1.1.1.1", D(1900, 1, 1, 10), "Niger", "Africa", "home", D(1900, 1, 1, 11))
+    page_views = spark.createDataFrame([early, *VIEWS], VIEW_SCHEMA)
+    dates = [("", ""), ("2024-01-02", ""), ("", "2024-01-03"), ("2023-12-31", "2024-01-05")]
+    rows = [(i, i, 0, *dates[i % 4], None, None, None, D(2024, 6, 1)) for i in range(2000)]
+    specs = segment_specs(spark.createDataFrame(rows, FILTER_SCHEMA))
+    started = time.monotonic()
+    hits = {r.filter_id: r.hits for r in reports.segment_hit_counts(reports.matched_cells(page_views, specs), specs).collect()}
+    assert hits == {i: (6, 4, 4, 4)[i % 4] for i in range(2000)}
+    assert time.monotonic() - started < 40
+
+
 def test_values_that_the_same_patterns_select_share_their_sums(spark):
     time = D(2024, 1, 1, 10)
     rows = [(f"r{i}", None, time, ["Niger", "Nigeria", None][i % 3], "Africa", f"tips-{i}" if i < 60 else None, time) for i in range(63)]
