@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
+
+import pandas as pd
 
 from trafficlens.llm import ngram_join, substring_dedup
 from trafficlens.llm.ngram_join import join_documents, keep_one_of_each
@@ -125,6 +128,18 @@ def test_repeats(spark):
     assert summarize_repeats(docs.limit(0)).count() == 0
 
 
+def test_searching_passages_takes_little_more_memory_than_their_words():
+    rng = random.Random(6)
+    texts = [" ".join(f"word-number-{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4000)]
+    rows = pd.DataFrame({"anchor": range(4000), "doc_id": range(4000), "start": 0, "n": 31, "text_hash": 0, "passage": texts})
+    tracemalloc.start()
+    try:
+        assert substring_dedup._search_shard(rows).empty
+        assert tracemalloc.get_traced_memory()[1] < 200 * 80 * len(texts)
+    finally:
+        tracemalloc.stop()
+
+
 def test_passage_of_many_documents_is_not_indexed_at_once(spark, monkeypatch):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]

@@ -186,17 +186,17 @@ def repeated_words(docs: DataFrame) -> DataFrame:
             for part in grouped(texts):
                 words, bounds, starts, ends, data = word_hashes(texts[part])
                 rows = []
-                for doc_id, text_hash, runs, first in zip(
-                    batch["doc_id"].iloc[part], batch["text_hash"].iloc[part], batch["runs"].iloc[part], bounds[:-1], strict=True
+                for first, (doc_id, text_hash, *runs) in zip(
+                    bounds[:-1], batch.iloc[part][[*KEY, "anchor", "start", "n", "many"]].itertuples(index=False), strict=True
                 ):
-                    for run in runs:
-                        a = first + run["start"]
-                        if run["many"]:
-                            windows = shingle_hashes(words[a : a + run["n"] + WINDOW - 1], WINDOW).astype(np.int64).tolist()
-                            rows += [(w, doc_id, run["start"] + i, 1, text_hash, None) for i, w in enumerate(windows)]
+                    for anchor, start, n, many in zip(*runs, strict=True):
+                        a = first + start
+                        if many:
+                            windows = shingle_hashes(words[a : a + n + WINDOW - 1], WINDOW).astype(np.int64).tolist()
+                            rows += [(w, doc_id, start + i, 1, text_hash, None) for i, w in enumerate(windows)]
                             continue
-                        passage = data[starts[a] : ends[a + run["n"] + WINDOW - 2]].decode()
-                        rows.append((run["anchor"], doc_id, run["start"], run["n"], text_hash, passage))
+                        passage = data[starts[a] : ends[a + n + WINDOW - 2]].decode()
+                        rows.append((anchor, doc_id, start, n, text_hash, passage))
                 yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "n", "text_hash", "passage"])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,15 +207,36 @@ def repeated_words(docs: DataFrame) -> DataFrame:
                 found, last = _later_windows(batch[single], last)
                 yield found
             if not single.all():
-                for rows in whole_groups(chain([batch[~single]], batches), "anchor", SHARD_PASSAGES):
+                for rows in whole_groups(_in_pieces(chain([batch[~single]], batches)), "anchor", SHARD_PASSAGES):
                     yield _search_shard(rows)
 
-    dealt = docs.join(runs, KEY).select(*KEY, "runs", "text").mapInPandas(cut, passages)
+    # An array per field takes Python much less memory than an array of structs.
+    dealt = docs.join(runs, KEY).select(*KEY, "runs.anchor", "runs.start", "runs.n", "runs.many", "text").mapInPandas(cut, passages)
     dealt = dealt.repartition("anchor").sortWithinPartitions(F.col("passage").isNotNull(), "anchor", "doc_id")
     ranges = dealt.mapInPandas(search, RANGES)
     return ranges.groupBy(*KEY).agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
 
 
+def _in_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames no larger than an index needs to be."""
+    for batch in batches:
+        for start in range(0, len(batch), SHARD_PASSAGES):
+            yield batch.iloc[start : start + SHARD_PASSAGES]
+
+
+def _numbered_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts as numbers from 1 on, and the texts' bounds in them.
+
+    Hashing takes a multiple of the texts' size, so it is done in groups.
+    """
+    hashes, lengths = [], [np.zeros(1, np.int64)]
+    for part in grouped(texts):
+        found, bounds, *_ = word_hashes(texts[part])
+        hashes.append(found)
+        lengths.append(np.diff(bounds))
+    return np.unique(np.concatenate(hashes), return_inverse=True)[1] + 1, np.cumsum(np.concatenate(lengths))
+
+
 def _later_windows(rows: pd.DataFrame, last: tuple[int, int] | None) -> tuple[pd.DataFrame, tuple[int, int]]:
     """Ranges of single windows, sorted by hash and doc_id, that a smaller doc_id holds, too.
 
@@ -234,8 +255,7 @@ def _later_windows(rows: pd.DataFrame, last: tuple[int, int] | None) -> tuple[pd
 def _search_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """Ranges of words in windows that a passage of a smaller doc_id holds, too."""
     number, texts = pd.factorize(rows["passage"])
-    hashes, bounds, *_ = word_hashes(list(texts))
-    words = np.unique(hashes, return_inverse=True)[1] + 1
+    words, bounds = _numbered_words(list(texts))
     passages = [words[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     index = FMIndex(passages, WINDOW)
     doc = rows["doc_id"].to_numpy()
