@@ -30,6 +30,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def free_memory(spark):
+    """Reports keep their counts cached; those of all modules together would fill the session's memory."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1."""
