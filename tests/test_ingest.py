@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from trafficlens import schemas
 from trafficlens.operators.dedupe import first_requests
 from trafficlens.operators.parse import classify_lines, invalid_lines, valid_request_lines
 from trafficlens.plans.ingest import ingest_lines, rebuild_dataset, refresh_page_views, stored_access_log, stored_page_views
@@ -125,3 +126,12 @@ def test_read_log_folder_numbers_lines(spark, scratch):
     got = sorted((r.file_name, r.line_no, r.line) for r in read_log_folder(spark, folder).collect())
     expected = sorted((n, i + 1, t) for n, texts in FILES.items() for i, t in enumerate(texts))
     assert got == expected
+
+
+def test_filters_on_parsed_lines_do_not_parse_again(spark):
+    line = '{"request_id":"a","status":"200","time_iso8601":"2024-01-01T00:00:00+01:00"}'
+    lines = spark.createDataFrame([("a.log", 1, line)], schemas.LOG_LINES)
+    requests = valid_request_lines(classify_lines(lines)).select("rec.time_iso8601")
+    assert requests.first()[0] == dt.datetime(2023, 12, 31, 23)
+    plan = requests._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in plan if "Filter" in step and "RLIKE" in step]

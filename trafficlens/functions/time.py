@@ -19,6 +19,8 @@ ISO_DATE_TIME = (
 WEEKDAY_LABELS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
+# The form that needs no rewriting before the cast.
+_COMPLETE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})\z"
 # Either form's date and minute, rewritten to the extended form before the cast, and a time without seconds.
 _TO_MINUTE = r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?"
 _NO_SECONDS = r"(T\d{2}:\d{2}):(?=Z|[+-]|$)"
@@ -45,9 +47,12 @@ def parse_log_time(text: Column, offset: str = "convert") -> Column:
         wall = F.regexp_replace(extended, _HAS_OFFSET, "")
         return F.when(text.rlike(ISO_DATE_TIME), wall.try_cast("timestamp_ntz"))
     zoned = F.when(extended.rlike(_HAS_OFFSET), extended).otherwise(F.concat(extended, F.lit("Z")))
+    return F.when(text.rlike(_COMPLETE), _utc_wall(text)).when(text.rlike(ISO_DATE_TIME), _utc_wall(zoned))
+
+
+def _utc_wall(zoned: Column) -> Column:
     instant = zoned.try_cast("timestamp")
-    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
-    return F.when(text.rlike(ISO_DATE_TIME), utc_wall)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def day_start(t: Column) -> Column:

@@ -32,6 +32,11 @@ def _digest(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 
 
+def _once(value: Column) -> Column:
+    """``value`` from a generator of one row, so that later filters and columns don't compute it again each time they use it."""
+    return F.explode(F.array(value))
+
+
 def _parsed_pair(line: Column, schema: StructType) -> Column:
     """``line`` as the first of two items of a JSON array; the second one holds a hash of the line.
 
@@ -49,15 +54,15 @@ def classify_lines(lines: DataFrame, offset: str = "convert", more_fields: Seque
     names further keys to keep, as text.
     """
     schema = StructType([*schemas.RAW_JSON.fields, *(StructField(name, StringType()) for name in more_fields)])
-    # The generator keeps later filters from repeating the parser for each field they test.
-    parsed = lines.select("*", F.explode(F.array(_parsed_pair(F.col("line"), schema))).alias("_pair"))
+    parsed = lines.select("*", _once(_parsed_pair(F.col("line"), schema)).alias("_pair"))
     alone = (F.size("_pair") == 2) & (F.get("_pair", F.lit(1))["request_id"] == _digest(F.col("line")))
-    parsed = parsed.withColumn("_raw", F.when(alone, F.get("_pair", F.lit(0)))).drop("_pair")
+    parsed = parsed.select("*", _once(F.when(alone, F.get("_pair", F.lit(0)))).alias("_raw")).drop("_pair")
+    parsed = parsed.select("*", _once(parse_log_time(F.col("_raw")["time_iso8601"], offset)).alias("_time"))
     typed = []
     for name, dtype in schemas.ACCESS_LOG_FIELDS:
         field = F.col("_raw")[name]
         if name == "time_iso8601":
-            typed.append(parse_log_time(field, offset).alias(name))
+            typed.append(F.col("_time").alias(name))
         elif dtype.typeName() == "string":
             typed.append(field.alias(name))
         else:
@@ -65,10 +70,10 @@ def classify_lines(lines: DataFrame, offset: str = "convert", more_fields: Seque
     parsed = parsed.withColumn("rec", F.struct(*typed, *(F.col("_raw")[name].alias(name) for name in more_fields)))
     reason = (
         F.when(F.col("_raw").isNull(), F.lit(NOT_JSON))
-        .when(F.col("rec.time_iso8601").isNull(), F.lit(BAD_TIME))
-        .when(F.col("rec.request_id").isNull(), F.lit(NO_REQUEST_ID))
+        .when(F.col("_time").isNull(), F.lit(BAD_TIME))
+        .when(F.col("_raw")["request_id"].isNull(), F.lit(NO_REQUEST_ID))
     )
-    return parsed.withColumn("reason", reason).drop("_raw")
+    return parsed.withColumn("reason", reason).drop("_raw", "_time")
 
 
 def valid_time_lines(classified: DataFrame) -> DataFrame:
